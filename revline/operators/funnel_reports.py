@@ -34,7 +34,7 @@ def won():
 
 # Funnel steps: label, numerator column, denominator column.
 FUNNEL_STEPS = (
-    ("Lead → mql()", "mqls", "total_leads"),
+    ("Lead → MQL", "mqls", "total_leads"),
     ("MQL → SQL", "sqls", "mqls"),
     ("SQL → Opp", "opportunities", "sqls"),
     ("Opp → Won", "closed_won", "opportunities"),
