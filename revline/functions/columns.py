@@ -113,10 +113,8 @@ def strip_unicode(c: Column | str) -> Column:
 def format_money(c: Column | str) -> Column:
     """'$' and the integer part with thousands commas; null gives 'unknown'."""
     x = col_of(c)
-    whole = F.when(x.isNotNull(), x.cast("double").cast("long"))
-    digits = F.format_number(F.abs(whole), 0)
-    text = F.concat(F.when(whole < 0, F.lit("-$")).otherwise(F.lit("$")), digits)
-    return F.when(x.isNull(), F.lit("unknown")).otherwise(text)
+    whole = F.when(x.isNotNull(), x.cast("decimal(38,6)").cast("decimal(38,0)"))
+    return F.when(x.isNull(), F.lit("unknown")).otherwise(F.concat(F.lit("$"), F.format_number(whole, 0)))
 
 
 def as_text(c: Column | str) -> Column:

@@ -10,12 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revline.operators import context as C
 from revline.operators import deal_reports as DR
+from revline.operators import outreach as E
+from revline.operators import quality as Q
 from revline.operators import funnel_reports as FR
 from revline.operators import rollups as R
 from revline.operators import usage_reports as UR
 from revline.plans.warehouse import Warehouse
 from revline.settings import DEFAULT_AS_OF, DEFAULT_ROSTER
+from revline.sources import RawTables
 
 
 def _wh(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -187,3 +191,87 @@ top_accounts = _usage_report(UR.top_accounts)
 def active_users_approx(spark, source_dir, as_of=DEFAULT_AS_OF):
     """Approximate distinct active users per account and month."""
     return UR.active_users_approx(_wh(spark, source_dir, as_of).stg("product_events"))
+
+
+# ---------------------------------------------------------------- data quality
+
+def duplicate_keys(spark, source_dir):
+    """Key values repeated within each raw table."""
+    return Q.duplicate_keys(RawTables(spark, source_dir))
+
+
+def null_required_fields(spark, source_dir):
+    """Null counts of the columns each staging rule requires."""
+    return Q.null_required_fields(RawTables(spark, source_dir))
+
+
+def orphan_references(spark, source_dir):
+    """Child rows whose reference matches no parent row."""
+    return Q.orphan_references(RawTables(spark, source_dir))
+
+
+def source_quality_report(spark, source_dir):
+    """The 26 declared data tests on the raw tables."""
+    return Q.quality_report(RawTables(spark, source_dir))
+
+
+# ---------------------------------------------------------------- account context
+
+def context_summary(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """Profile and pipeline fields per account."""
+    return C.context_summary(_wh(spark, source_dir, as_of).mart("dim_accounts"))
+
+
+def context_opportunities(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """Each account's ordered deal list."""
+    return C.context_opportunities(_wh(spark, source_dir, as_of).mart("fct_opportunities"))
+
+
+def context_calls(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """Each account's ordered call list."""
+    return C.context_calls(_wh(spark, source_dir, as_of).mart("fct_calls"))
+
+
+def context_marketing(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """Each account's ordered converted-lead list."""
+    return C.context_marketing(_wh(spark, source_dir, as_of).mart("fct_funnel"))
+
+
+def context_usage(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """Each account's latest usage month."""
+    return C.context_usage(_wh(spark, source_dir, as_of).mart("fct_product_usage"))
+
+
+def account_context(spark, source_dir, as_of=DEFAULT_AS_OF, list_limit=5):
+    """One nested context record per account."""
+    w = _wh(spark, source_dir, as_of)
+    return C.account_context(w.mart("dim_accounts"), w.mart("fct_opportunities"), w.mart("fct_calls"),
+                             w.mart("fct_funnel"), w.mart("fct_product_usage"), list_limit)
+
+
+# ---------------------------------------------------------------- outreach
+
+def _signals(spark, source_dir, as_of):
+    w = _wh(spark, source_dir, as_of)
+    return E.signals(w.mart("dim_accounts"), w.mart("fct_opportunities"), w.mart("fct_calls"),
+                     w.mart("fct_funnel"), w.mart("fct_product_usage"))
+
+
+def format_money(spark, source_dir):
+    """Each staged deal amount as display money text."""
+    return E.money_text(_wh(spark, source_dir).stg("opportunities"))
+
+
+def outreach_opening(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """First sentence of each account's outreach email."""
+    return E.outreach_opening(_signals(spark, source_dir, as_of))
+
+
+def outreach_reason(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """Second sentence of each account's outreach email."""
+    return E.outreach_reason(_signals(spark, source_dir, as_of))
+
+
+def draft_emails(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """The full rule-based outreach email of each account."""
+    return E.draft_emails(_signals(spark, source_dir, as_of))
