@@ -105,9 +105,15 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     return F.datediff(col_of(end), col_of(start)).cast("long")
 
 
+# White space as Python's str.strip() removes it: ASCII controls 9-13 and
+# 28-31, space, NEL, no-break space and the Unicode space separators.
+_SPACE = (r"[\x{9}-\x{D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+          r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+
 def strip_unicode(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (trim only removes spaces)."""
-    return F.regexp_replace(col_of(c), r"^[\s\p{Z}\x{FEFF}\x{200B}]+|[\s\p{Z}\x{FEFF}\x{200B}]+$", "")
+    return F.regexp_replace(col_of(c), f"^{_SPACE}+|{_SPACE}+$", "")
 
 
 def format_money(c: Column | str) -> Column:

@@ -14,6 +14,7 @@ from revline.operators import context as C
 from revline.operators import deal_reports as DR
 from revline.operators import outreach as E
 from revline.operators import quality as Q
+from revline.operators import resolve as RS
 from revline.operators import funnel_reports as FR
 from revline.operators import rollups as R
 from revline.operators import usage_reports as UR
@@ -275,3 +276,50 @@ def outreach_reason(spark, source_dir, as_of=DEFAULT_AS_OF):
 def draft_emails(spark, source_dir, as_of=DEFAULT_AS_OF):
     """The full rule-based outreach email of each account."""
     return E.draft_emails(_signals(spark, source_dir, as_of))
+
+
+# ---------------------------------------------------------------- account resolution
+
+def _layers(spark, source_dir, as_of=DEFAULT_AS_OF):
+    w = _wh(spark, source_dir, as_of)
+    return w.marts(), w.staged_tables()
+
+
+def search_index(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """Every role-bearing cell of the marts and staged tables, lower-cased, with row fields."""
+    marts, staging = _layers(spark, source_dir, as_of)
+    return RS.search_index(marts, "marts").unionByName(RS.search_index(staging, "staging"))
+
+
+def _contact_lead_records(w):
+    return ({"stg_contacts": w.stg("contacts"), "stg_leads": w.stg("leads")},
+            {"stg_contacts": "contact_id", "stg_leads": "lead_id"})
+
+
+def link_accounts(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """Staged contacts and leads linked to an account id and name."""
+    w = _wh(spark, source_dir, as_of)
+    records, ids = _contact_lead_records(w)
+    return RS.link_records(records, ids, w.mart("dim_accounts"))
+
+
+def record_labels(spark, source_dir):
+    """Readable labels of staged contacts and leads."""
+    records, ids = _contact_lead_records(_wh(spark, source_dir))
+    return RS.record_labels(records, ids)
+
+
+def resolve_inputs(spark, source_dir, inputs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Ranked account candidates for a table of (input_id, query) inputs."""
+    marts, staging = _layers(spark, source_dir, as_of)
+    return RS.resolve_accounts(inputs, marts, staging)
+
+
+def outreach_for_inputs(spark, source_dir, inputs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Resolve inputs, then draft the outreach email of each input's best account."""
+    w = _wh(spark, source_dir, as_of)
+    ranked = RS.resolve_accounts(inputs, w.marts(), w.staged_tables())
+    drafts = E.draft_emails(E.signals(w.mart("dim_accounts"), w.mart("fct_opportunities"),
+                                      w.mart("fct_calls"), w.mart("fct_funnel"),
+                                      w.mart("fct_product_usage")))
+    return E.outreach(RS.best_account(ranked), drafts)

@@ -107,3 +107,16 @@ def draft_emails(sig: DataFrame) -> DataFrame:
 def money_text(opps: DataFrame) -> DataFrame:
     """Each deal amount as display money text."""
     return opps.select("opp_id", format_money("amount").alias("amount_text"))
+
+
+def outreach(best: DataFrame, drafts: DataFrame) -> DataFrame:
+    """Each resolved input with the draft of its best account.
+
+    An input whose account has no dim_accounts row (no id, or an id unknown
+    to the marts) gets the fixed "No information found" notice.
+    """
+    d = drafts.select("account_id", "email_text")
+    joined = best.join(d, "account_id", "left")
+    return joined.select("input_id", "query", "input_type", "account_id", "account_name", "confidence",
+                         "reason", "source_table", "source_column", "matched_value",
+                         F.coalesce("email_text", F.lit(NO_INFORMATION)).alias("email_text"))
