@@ -8,6 +8,8 @@ DataFrame without collecting it.  Optional keyword parameters (``as_of``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revline.operators import context as C
@@ -18,9 +20,11 @@ from revline.operators import resolve as RS
 from revline.operators import funnel_reports as FR
 from revline.operators import rollups as R
 from revline.operators import usage_reports as UR
+from revline.plans import refresh as P
 from revline.plans.warehouse import Warehouse
 from revline.settings import DEFAULT_AS_OF, DEFAULT_ROSTER
-from revline.sources import RawTables
+from revline.sources import RAW_TABLES, RawTables
+from revline.streaming import usage_stream as S
 
 
 def _wh(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF,
@@ -323,3 +327,54 @@ def outreach_for_inputs(spark, source_dir, inputs: DataFrame, as_of=DEFAULT_AS_O
                                       w.mart("fct_calls"), w.mart("fct_funnel"),
                                       w.mart("fct_product_usage")))
     return E.outreach(RS.best_account(ranked), drafts)
+
+
+# ---------------------------------------------------------------- warehouse builds
+
+def _root(spark, source_dir, root=None):
+    """Warehouse root for one source folder: given, or under the session warehouse."""
+    return root or f"{P.default_root(spark)}/{os.path.basename(os.path.normpath(source_dir))}"
+
+
+def ingest_raw_sources(spark, source_dir, root=None):
+    """Load the twelve source exports into the raw layer; rows loaded per table."""
+    return P.ingest_raw_sources(spark, source_dir, _root(spark, source_dir, root))
+
+
+def publish_staging(spark, source_dir, root=None, as_of=DEFAULT_AS_OF):
+    """Write the twelve staged tables at one as_of; rows per staged table."""
+    return P.publish_staging(spark, RawTables(spark, source_dir), _root(spark, source_dir, root), as_of)
+
+
+def build_marts(spark, source_dir, root=None, as_of=DEFAULT_AS_OF, roster=DEFAULT_ROSTER):
+    """Test the raw tables, then replace the six marts; rows per mart."""
+    w = _wh(spark, source_dir, as_of, roster)
+    staged = {n: w.stg(n) for n in RAW_TABLES}
+    return P.build_marts(spark, w.raw, staged, _root(spark, source_dir, root), as_of, roster)
+
+
+def daily_warehouse_refresh(spark, source_dir, root=None, as_of=DEFAULT_AS_OF, roster=DEFAULT_ROSTER):
+    """Load, stage, test and rebuild the warehouse; rows per written table."""
+    return P.daily_warehouse_refresh(spark, source_dir, _root(spark, source_dir, root), as_of, roster)
+
+
+def export_report_sources(spark, source_dir, target=None, as_of=DEFAULT_AS_OF):
+    """Write the dashboard extracts (six marts, staged deals and stage history)."""
+    w = _wh(spark, source_dir, as_of)
+    tables = dict(w.marts())
+    tables["stg_opportunities"] = w.stg("opportunities")
+    tables["stg_stage_history"] = w.stg("stage_history")
+    target = target or f"{_root(spark, source_dir)}/exports"
+    return P.export_report_sources(spark, tables, target)
+
+
+# ---------------------------------------------------------------- streaming
+
+def usage_rollup_stream(spark, source_dir, root=None, as_of=DEFAULT_AS_OF):
+    """Monthly usage per account maintained from the product-event files as a stream.
+
+    The stream resumes from its checkpoints under the warehouse root, so a
+    second run reads no file twice and returns the same rollup.
+    """
+    stream_root = f"{_root(spark, source_dir, root)}/streams/usage_rollup"
+    return S.run_usage_rollup(spark, source_dir, stream_root, as_of)
