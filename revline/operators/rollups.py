@@ -106,7 +106,7 @@ def _mention_sums(category: str = "tracker_category", mentions: str = "mention_c
     cat = F.col(category)
 
     def total(cond):
-        return F.coalesce(sum_where(cond, mentions), F.lit(0)).cast("long")
+        return sum_where(cond, mentions).cast("long")
 
     return [
         total(cat == "Competitor").alias("competitor_mentions"),
@@ -124,7 +124,8 @@ def deal_mentions(calls: DataFrame, trackers: DataFrame) -> DataFrame:
 
     Trackers are summed per call first (map-side combinable), then joined to
     the one-row-per-call side and summed per deal, so the join carries at
-    most one row per call.
+    most one row per call.  A sum is null only when every term is null, at
+    both levels, so it equals the flat sum over the deal's trackers.
     """
     per_call = trackers.groupBy("call_id").agg(*_mention_sums())
     names = [c for c in per_call.columns if c != "call_id"]
