@@ -119,7 +119,7 @@ def strip_unicode(c: Column | str) -> Column:
 def format_money(c: Column | str) -> Column:
     """'$' and the integer part with thousands commas; null gives 'unknown'."""
     x = col_of(c)
-    whole = F.when(x.isNotNull(), x.cast("decimal(38,6)").cast("decimal(38,0)"))
+    whole = F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x))
     return F.when(x.isNull(), F.lit("unknown")).otherwise(F.concat(F.lit("$"), F.format_number(whole, 0)))
 
 
