@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revline.settings import ensure_checkpoint_dir
+from revline.settings import materialize
 
 
 @dataclass(frozen=True)
@@ -76,21 +76,20 @@ def positions_within(df: DataFrame, key: str, order: Sequence[SortKey],
                      position: str = "position", group_size: str | None = None) -> DataFrame:
     """Add the exact 1-based position of each row within its key under ``order``.
 
-    Rows with a null key are dropped.  The sorted, tagged rows are
-    checkpointed to the session's reliable checkpoint folder, so the two
-    uses of them (partition spans and the final join) see one fixed
-    partitioning, also after an executor loss.
+    Rows with a null key are dropped.  The sorted, tagged rows are written
+    once under the session's reliable checkpoint folder, so the two uses of
+    them (partition spans and the final join) see one fixed partitioning,
+    also after an executor loss.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(key).asc()] + [k.sort_order() for k in order]
     tagged = (df.where(F.col(key).isNotNull())
               .repartitionByRange(parts, *sort_cols)
               .sortWithinPartitions(*sort_cols)
               .withColumn("__pid", F.spark_partition_id())
-              .withColumn("__mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+              .withColumn("__mid", F.monotonically_increasing_id()))
+    tagged = materialize(tagged)
     spans = tagged.groupBy("__pid", key).agg(F.min("__mid").alias("__first"),
                                              F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)

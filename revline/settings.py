@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -72,3 +73,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir must name a shared folder on a cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="revline-ckpt-"))
     return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Write a DataFrame once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, in one pass over the
+    plan, and later reads get column pruning and statistics.  The folder is
+    the session's reliable checkpoint folder, so it is shared on a cluster.
+    """
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/revline-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
