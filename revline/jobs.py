@@ -247,11 +247,11 @@ def context_usage(spark, source_dir, as_of=DEFAULT_AS_OF):
     return C.context_usage(_wh(spark, source_dir, as_of).mart("fct_product_usage"))
 
 
-def account_context(spark, source_dir, as_of=DEFAULT_AS_OF, list_limit=5):
-    """One nested context record per account."""
+def account_context(spark, source_dir, as_of=DEFAULT_AS_OF, page_size=500):
+    """Nested context records per account, lists cut into pages of ``page_size``."""
     w = _wh(spark, source_dir, as_of)
     return C.account_context(w.mart("dim_accounts"), w.mart("fct_opportunities"), w.mart("fct_calls"),
-                             w.mart("fct_funnel"), w.mart("fct_product_usage"), list_limit)
+                             w.mart("fct_funnel"), w.mart("fct_product_usage"), page_size)
 
 
 # ---------------------------------------------------------------- outreach

@@ -2,10 +2,9 @@
 
 The deal, call and lead lists are flat tables with a 1-based ``position``
 per account (no length cap), computed by ``positions_within`` so a very
-large account never sorts in a single task.  ``account_context`` nests a
-bounded preview of each list (the first ``list_limit`` entries, plus the
-full list length) next to the profile and latest usage month; the complete
-lists stay in the flat tables.
+large account never sorts in a single task.  ``account_context`` nests the
+same lists, cut into pages of bounded size, next to the profile and latest
+usage month, so no record grows with the largest account.
 """
 
 from __future__ import annotations
@@ -95,41 +94,69 @@ def first_lead(fct_funnel: DataFrame) -> DataFrame:
     return first_within(src, "account_id", MARKETING_ORDER, MARKETING_FIELDS)
 
 
-def _preview(ranked: DataFrame, fields, list_limit: int, name: str) -> DataFrame:
-    items = (ranked.where(F.col("position") <= list_limit)
-             .groupBy("account_id")
-             .agg(F.array_sort(F.collect_list(F.struct("position", *fields))).alias(name),
-                  F.max("__size").alias(f"{name}_count")))
-    return items
+def _pages(ranked: DataFrame, fields, page_size: int, name: str) -> DataFrame:
+    """List entries grouped into pages of at most ``page_size``, in list order."""
+    page = (F.floor((F.col("position") - 1) / F.lit(page_size)) + 1).cast("long")
+    return (ranked.withColumn("page", page)
+            .groupBy("account_id", "page")
+            .agg(F.array_sort(F.collect_list(F.struct("position", *fields))).alias(name),
+                 F.max("__size").alias(f"{name}_count")))
 
 
 def account_context(dim_accounts: DataFrame, fct_opportunities: DataFrame, fct_calls: DataFrame,
                     fct_funnel: DataFrame, fct_product_usage: DataFrame,
-                    list_limit: int = 5) -> DataFrame:
-    """One nested record per account: summary, list previews and latest usage.
-
-    Each list holds at most ``list_limit`` entries in list order, so a row's
-    size is bounded; ``<list>_count`` gives the full length.  A missing part
-    is an empty list or a null usage struct.
+                    page_size: int = 500) -> DataFrame:
+    """Nested records per account: summary, ordered lists and latest usage.
+
+    Every list entry is kept.  Lists are cut into pages of at most
+    ``page_size`` entries, one record per (account, page), so a record's size
+    stays bounded however many deals, calls or leads an account has.  An
+    account whose lists all fit in one page has exactly one record (page 1);
+    every account has a page 1, with empty lists where it has no entries.
+    An account id that only the lists name gets a null summary.
+    Each record repeats the summary, the latest usage month and the full
+    list lengths; ``page_count`` says how many records the account has.
     """
     summary = context_summary(dim_accounts)
-    opps = _preview(context_opportunities(fct_opportunities, "__size"), OPPORTUNITY_FIELDS,
-                    list_limit, "opportunities")
-    calls = _preview(context_calls(fct_calls, "__size"), CALL_FIELDS, list_limit, "calls")
-    leads = _preview(context_marketing(fct_funnel, "__size"), MARKETING_FIELDS, list_limit,
-                     "marketing")
+    opps = _pages(context_opportunities(fct_opportunities, "__size"), OPPORTUNITY_FIELDS,
+                  page_size, "opportunities")
+    calls = _pages(context_calls(fct_calls, "__size"), CALL_FIELDS, page_size, "calls")
+    leads = _pages(context_marketing(fct_funnel, "__size"), MARKETING_FIELDS, page_size,
+                   "marketing")
     usage = context_usage(fct_product_usage)
     usage = usage.select("account_id", F.struct(*USAGE_FIELDS).alias("product_usage"))
-    out = (summary.select("account_id", F.struct(*SUMMARY_COLUMNS).alias("summary"))
-           .join(opps, "account_id", "left").join(calls, "account_id", "left")
-           .join(leads, "account_id", "left").join(usage, "account_id", "left"))
+    summary = summary.select("account_id", F.struct(*SUMMARY_COLUMNS).alias("summary"))
+
+    # The list lengths live on each list's pages; spread them to every page.
+    counts = (opps.select("account_id", F.col("opportunities_count").alias("oc"),
+                          F.lit(None).cast("long").alias("cc"), F.lit(None).cast("long").alias("lc"))
+              .unionByName(calls.select("account_id", F.lit(None).cast("long").alias("oc"),
+                                        F.col("calls_count").alias("cc"), F.lit(None).cast("long").alias("lc")))
+              .unionByName(leads.select("account_id", F.lit(None).cast("long").alias("oc"),
+                                        F.lit(None).cast("long").alias("cc"), F.col("marketing_count").alias("lc")))
+              .groupBy("account_id")
+              .agg(F.coalesce(F.max("oc"), F.lit(0)).alias("opportunity_count"),
+                   F.coalesce(F.max("cc"), F.lit(0)).alias("call_count"),
+                   F.coalesce(F.max("lc"), F.lit(0)).alias("lead_count")))
+    pages_needed = F.greatest(F.lit(1), *[F.ceil(F.col(c) / F.lit(page_size))
+                                          for c in ("opportunity_count", "call_count", "lead_count")])
+    # Accounts outside dim_accounts keep their lists, with a null summary.
+    per_account = (summary.join(counts, "account_id", "full")
+                   .fillna(0, ["opportunity_count", "call_count", "lead_count"])
+                   .withColumn("page_count", pages_needed.cast("long"))
+                   .join(usage, "account_id", "left"))
+    # One row per page; only accounts with more than one page make more than one.
+    frame = per_account.withColumn("page", F.explode(F.sequence(F.lit(1).cast("long"), F.col("page_count"))))
+    out = (frame.join(opps.drop("opportunities_count"), ["account_id", "page"], "left")
+           .join(calls.drop("calls_count"), ["account_id", "page"], "left")
+           .join(leads.drop("marketing_count"), ["account_id", "page"], "left"))
     empty = F.array()
     return out.select(
-        "account_id", "summary",
+        "account_id", "page", "page_count", "summary",
         F.coalesce("opportunities", empty.cast(opps.schema["opportunities"].dataType)).alias("opportunities"),
-        F.coalesce("opportunities_count", F.lit(0)).cast("long").alias("opportunity_count"),
+        F.col("opportunity_count").cast("long").alias("opportunity_count"),
         F.coalesce("calls", empty.cast(calls.schema["calls"].dataType)).alias("calls"),
-        F.coalesce("calls_count", F.lit(0)).cast("long").alias("call_count"),
+        F.col("call_count").cast("long").alias("call_count"),
         F.coalesce("marketing", empty.cast(leads.schema["marketing"].dataType)).alias("marketing"),
-        F.coalesce("marketing_count", F.lit(0)).cast("long").alias("lead_count"),
+        F.col("lead_count").cast("long").alias("lead_count"),
         "product_usage")
