@@ -77,6 +77,44 @@ fct_product_usage = _mart_job("fct_product_usage")
 
 # ---------------------------------------------------------------- rollups
 
+def account_deal_stats(spark, source_dir):
+    """Per-account deal counts, open pipeline, won revenue and deal dates."""
+    return R.account_deal_stats(_wh(spark, source_dir).stg("opportunities"))
+
+
+def account_contact_stats(spark, source_dir):
+    """Per-account contacts, Champions and Economic Buyers."""
+    return R.account_contact_stats(_wh(spark, source_dir).stg("contacts"))
+
+
+def rep_deal_stats(spark, source_dir):
+    """Per-owner pipeline, forecast amounts, unrounded win rate and accounts worked."""
+    return R.rep_deal_stats(_wh(spark, source_dir).stg("opportunities"))
+
+
+def rep_call_stats(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """Per-owner calls, completed calls and completed-call means."""
+    return R.rep_call_stats(_wh(spark, source_dir, as_of).stg("calls"))
+
+
+def call_topics(spark, source_dir):
+    """Per-call distinct topics and categories, total mentions and topic sums."""
+    return R.call_topics(_wh(spark, source_dir).stg("call_trackers")).select(
+        "call_id", "unique_topics", "unique_categories", "total_mentions", "competitor_mentions",
+        "pricing_mentions", "risk_mentions", "security_mentions", "buying_signal_mentions",
+        "objection_mentions", "technical_mentions")
+
+
+def account_month_usage(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """Per account and month: users, features, events and feature/action counts."""
+    return R.account_month_usage(_wh(spark, source_dir, as_of).stg("product_events"))
+
+
+def usage_trend(spark, source_dir, as_of=DEFAULT_AS_OF):
+    """Account months with the previous active month's events and the change against it."""
+    return R.usage_trend(R.account_month_usage(_wh(spark, source_dir, as_of).stg("product_events")))
+
+
 def deal_call_stats(spark, source_dir, as_of=DEFAULT_AS_OF):
     """Per-deal call statistics over the staged calls."""
     return R.deal_call_stats(_wh(spark, source_dir, as_of).stg("calls"))
