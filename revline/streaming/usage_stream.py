@@ -10,11 +10,14 @@ folder, apply the staging rule and keep:
   is keyed by user, so a hot account spreads over the state partitions.
 
 A late event updates its own month however late it arrives (no watermark
-drops it).  Each query writes its complete result to a Parquet table on
-every micro-batch; a rewrite of the same epoch yields the same table, and
+drops it).  Both queries run in update mode: a micro-batch writes only the
+account-months it changed, with their new totals, to its own ``epoch=<id>``
+folder, so the work per trigger follows the new events, not the size of the
+rollup.  A replayed epoch overwrites its own folder with the same rows, and
 the file source's checkpoint records which files were read, so a restart
-neither skips nor double counts a file.  ``read_usage_rollup`` joins the two
-tables into the rollup.
+neither skips nor double counts a file.  ``read_usage_rollup`` takes the
+latest version of each account-month (one aggregate over the written
+changes) and joins the two tables into the rollup.
 """
 
 from __future__ import annotations
@@ -63,10 +66,17 @@ def usage_distincts(events: DataFrame) -> DataFrame:
 
 def _sink(path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
     return write
 
 
+def _latest(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The row of each key from its latest epoch (null keys form their own group)."""
+    values = [c for c in changes.columns if c not in keys and c != "epoch"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+
+
 def start_usage_rollup(spark: SparkSession, landing_dir: str, root: str, as_of: str = DEFAULT_AS_OF,
                        available_now: bool = False, files_per_trigger: int = 1):
     """Start both streaming queries; returns them (callers await or stop them)."""
@@ -75,7 +85,7 @@ def start_usage_rollup(spark: SparkSession, landing_dir: str, root: str, as_of:
     events = events.withColumn("usage_month", month_start("event_timestamp"))
     started = []
     for name, frame in (("counts", usage_counts(events)), ("distinct", usage_distincts(events))):
-        writer = (frame.writeStream.outputMode("complete")
+        writer = (frame.writeStream.outputMode("update")
                   .option("checkpointLocation", f"{root}/checkpoints/{name}")
                   .foreachBatch(_sink(f"{root}/tables/{name}")))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -86,8 +96,9 @@ def start_usage_rollup(spark: SparkSession, landing_dir: str, root: str, as_of:
 def read_usage_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The current rollup: one row per (account_id, usage_month)."""
     root = root.rstrip("/")
-    counts = spark.read.parquet(f"{root}/tables/counts")
-    distinct = spark.read.parquet(f"{root}/tables/distinct")
+    keys = ("account_id", "usage_month")
+    counts = _latest(spark.read.parquet(f"{root}/tables/counts"), keys)
+    distinct = _latest(spark.read.parquet(f"{root}/tables/distinct"), keys)
     keys = [counts["account_id"].eqNullSafe(distinct["account_id"]),
             counts["usage_month"] == distinct["usage_month"]]
     joined = counts.join(distinct, keys, "inner").select(
