@@ -177,6 +177,16 @@ source_win_rate = _opps_report(DR.source_win_rate)
 velocity_by_segment = _opps_report(DR.velocity_by_segment)
 
 
+def stage_durations(spark, source_dir):
+    """Visits, deals and days spent per pipeline stage, from the staged stage history."""
+    return DR.stage_durations(_wh(spark, source_dir).stg("stage_history"))
+
+
+def lead_conversion_time(spark, source_dir):
+    """Per lead source: leads, conversions, conversion rate and days to convert."""
+    return FR.lead_conversion_time(_wh(spark, source_dir).stg("leads"))
+
+
 def stage_conversion(spark, source_dir):
     """Per non-closed stage: deals that reached it and the share later won."""
     w = _wh(spark, source_dir)

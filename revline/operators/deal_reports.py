@@ -265,3 +265,26 @@ def velocity_by_segment(opps: DataFrame) -> DataFrame:
         avg_where(is_lost(), "cycle_days").alias("avg_lost_cycle_days"),
         avg_where(is_won(), "amount").alias("avg_won_amount"))
     return out.orderBy(F.col("avg_won_cycle_days").asc_nulls_last())
+
+
+# Stage order of the duration report: the open stages, then the two closed ones.
+DURATION_STAGE_ORDER = STAGE_ORDER + ("Closed Won", "Closed Lost")
+
+
+def stage_durations(stage_history: DataFrame) -> DataFrame:
+    """Time spent per pipeline stage, over the staged stage history.
+
+    Per stage: stage visits, distinct deals, visits that have ended, visits
+    still open (no exit time), and the mean and longest recorded days in the
+    stage (open visits carry no days and are left out of both).  Deals that
+    re-enter a stage count each visit.
+    """
+    days = F.col("days_in_stage")
+    out = stage_history.groupBy("stage").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.countDistinct("opp_id").alias("deals"),
+        count_where(F.col("exited_at").isNotNull()).alias("completed_visits"),
+        count_where(F.col("exited_at").isNull()).alias("open_visits"),
+        F.avg(days).alias("avg_days_in_stage"),
+        F.max(days).alias("max_days_in_stage"))
+    return out.orderBy(business_order("stage", DURATION_STAGE_ORDER), F.col("stage").asc_nulls_last())

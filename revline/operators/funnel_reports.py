@@ -134,3 +134,25 @@ def campaign_type_perf(funnel: DataFrame) -> DataFrame:
                count_where(opportunity()).alias("converted"),
                _won_revenue().alias("revenue")))
     return out.orderBy(F.col("revenue").desc_nulls_last())
+
+
+def lead_conversion_time(leads: DataFrame) -> DataFrame:
+    """Lead-to-deal conversion per lead source, with the days it took.
+
+    A lead is converted when it names a converted deal (as in the funnel).
+    Days run from the lead's creation date to its conversion date and are
+    measured only where the conversion date is known; a conversion dated
+    before its lead's creation gives negative days and is kept as recorded.
+    """
+    converted = F.col("converted_opp_id").isNotNull()
+    days = F.when(converted, F.datediff(F.col("converted_date"), F.col("created_at").cast("date")))
+    out = leads.groupBy(F.col("source").alias("lead_source")).agg(
+        F.count(F.lit(1)).alias("leads"),
+        count_where(converted).alias("converted_leads"),
+        F.avg(days).alias("avg_days_to_convert"),
+        F.min(days).alias("min_days_to_convert"),
+        F.max(days).alias("max_days_to_convert"))
+    out = out.withColumn("conversion_rate", ratio("converted_leads", "leads"))
+    return out.select("lead_source", "leads", "converted_leads", "conversion_rate", "avg_days_to_convert",
+                      "min_days_to_convert", "max_days_to_convert").orderBy(
+        F.col("leads").desc(), F.col("lead_source").asc_nulls_last())

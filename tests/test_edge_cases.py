@@ -257,3 +257,34 @@ def test_positions_within_matches_brute_force_with_hot_key(spark):
     assert got == expected
     firsts = {r.k: r.id for r in first_within(df, "k", order, ["id"]).collect()}
     assert firsts == {k: i for (k, i), p in expected.items() if p == 1}
+
+
+def test_lead_conversion_time_keeps_odd_conversions(spark):
+    # Made-up leads: a conversion dated before creation, one without a date, a null source.
+    leads = S.stg_leads(raw(spark, "leads", [
+        dict(lead_id=1, source="Web", converted_opp_id=7, converted_date=D(2024, 1, 11), created_at=T(2024, 1, 1, 23)),
+        dict(lead_id=2, source="Web", converted_opp_id=8, converted_date=D(2023, 12, 30), created_at=T(2024, 1, 1)),
+        dict(lead_id=3, source="Web", converted_opp_id=9, created_at=T(2024, 1, 1)),
+        dict(lead_id=4, source="Web", created_at=T(2024, 1, 1)),
+        dict(lead_id=5, source=None, created_at=T(2024, 1, 1))]))
+    got = {r.lead_source: r for r in FR.lead_conversion_time(leads).collect()}
+    web = got["Web"]
+    assert (web.leads, web.converted_leads, web.conversion_rate) == (4, 3, 0.75)
+    assert (web.avg_days_to_convert, web.min_days_to_convert, web.max_days_to_convert) == (4.0, -2, 10)
+    assert got[None].converted_leads == 0 and got[None].avg_days_to_convert is None
+
+
+def test_stage_durations_counts_open_visits_without_days(spark):
+    hist = S.stg_stage_history(raw(spark, "stage_history", [
+        dict(stage_history_id=1, opp_id=1, stage="Discovery", entered_at=T(2024, 1, 1), exited_at=T(2024, 1, 5),
+             days_in_stage=4),
+        dict(stage_history_id=2, opp_id=1, stage="Discovery", entered_at=T(2024, 2, 1), exited_at=T(2024, 2, 3),
+             days_in_stage=-3),
+        dict(stage_history_id=3, opp_id=2, stage="Discovery", entered_at=T(2024, 3, 1)),
+        dict(stage_history_id=4, opp_id=2, stage="Prospecting", entered_at=T(2024, 2, 1), exited_at=T(2024, 3, 1),
+             days_in_stage=29)]))
+    rows = DR.stage_durations(hist).collect()
+    assert [r.stage for r in rows] == ["Prospecting", "Discovery"]
+    disc = rows[1]
+    assert (disc.visits, disc.deals, disc.completed_visits, disc.open_visits) == (3, 2, 2, 1)
+    assert (disc.avg_days_in_stage, disc.max_days_in_stage) == (2.0, 4)
