@@ -97,16 +97,19 @@ def top_accounts(usage: DataFrame, limit: int = 25) -> DataFrame:
                        *[F.col(k).asc_nulls_last() for k in keys]).limit(limit)
 
 
-def active_users_approx(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def active_users_approx(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct users per account and month, with exact event counts.
 
-    HyperLogLog++ sketches merge map-side, so the cost is one small sketch per
-    group however many events a hot account has.
+    Uses DataSketches HLL sketches with 2^lg_config_k buckets.  A group's
+    sketch starts as a short list of hashed users and only becomes a fixed
+    HLL array (at most 2^(lg_config_k - 1) bytes) once it holds many, so small
+    groups stay small and near exact, while the relative standard error of a
+    large group is about 1.04 / sqrt(2^lg_config_k) (0.8% at 14).  Sketches
+    merge map-side, so a hot account costs one sketch per task, not its events.
     """
     out = events.groupBy("account_id", month_start("event_timestamp").alias("usage_month")).agg(
-        F.approx_count_distinct("product_user_id", relative_error).alias("approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_user_id", lg_config_k)).alias("approx"),
         F.count(F.lit(1)).alias("total_events"))
     return out.select("account_id", "usage_month",
                       F.greatest(F.col("approx"), F.lit(1)).cast("long").alias("approx_active_users"),
                       "total_events")
-
