@@ -1,7 +1,8 @@
 """Loading, publishing and rebuilding the warehouse layers as Parquet tables.
 
 A warehouse root holds three layers, ``raw``, ``staging`` and ``marts``, one
-folder per table.  Every write is a full replacement.  Each layer is read
+folder per table.  Every write is a full replacement of a table folder, and
+only of a folder that holds a Parquet table (see ``replace_table``).  Each layer is read
 back from its files before the next layer is built, so the plan of a layer
 starts at a scan of the previous layer (the staged deals, which five marts
 read, are computed once) and a rerun after a stop at any point recomputes
@@ -14,6 +15,7 @@ failure the previous marts are left untouched.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,35 @@ LAYERS = ("raw", "staging", "marts")
 REPORT_EXTRACTS = MART_NAMES + ("stg_opportunities", "stg_stage_history")
 
 
+class NotATable(RuntimeError):
+    """A folder to be replaced holds files that no Parquet table write makes."""
+
+
+# File names a Spark Parquet write leaves in a table folder.
+_TABLE_FILE = re.compile(r"^(part-.*|_SUCCESS|_committed_.*|_started_.*|\..*\.crc|.*\.parquet)$")
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace the Parquet table at ``path`` with ``df``.
+
+    Only a missing folder or one that holds nothing but the files of a
+    Parquet table write is replaced; any other folder is left untouched and
+    the job fails, so a mistyped root or target never wipes unrelated files.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        if not fs.getFileStatus(hpath).isDirectory():
+            raise NotATable(f"{path} is a file, not a table folder")
+        foreign = [st.getPath().getName() for st in fs.listStatus(hpath)
+                   if st.isDirectory() or not _TABLE_FILE.match(st.getPath().getName())]
+        if foreign:
+            raise NotATable(f"{path} holds {sorted(foreign)[:5]}, which no table write makes")
+    df.write.mode("overwrite").parquet(path)
+
+
 def default_root(spark: SparkSession) -> str:
     """The warehouse root under the session's configured warehouse folder."""
     return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "revline")
@@ -47,7 +78,7 @@ class WarehouseStore:
     def write(self, layer: str, name: str, df: DataFrame) -> int:
         """Replace a table and return the rows now stored in it."""
         path = self.path(layer, name)
-        df.write.mode("overwrite").parquet(path)
+        replace_table(df, path)
         return self.spark.read.parquet(path).count()
 
     def read(self, layer: str, name: str) -> DataFrame:
@@ -137,6 +168,6 @@ def export_report_sources(spark: SparkSession, tables: Mapping[str, DataFrame],
     out = []
     for name in REPORT_EXTRACTS:
         path = f"{target.rstrip('/')}/{name}"
-        tables[name].write.mode("overwrite").parquet(path)
+        replace_table(tables[name], path)
         out.append((name, spark.read.parquet(path).count()))
     return _counts(spark, out, ("extract_name", "row_count"))

@@ -97,3 +97,19 @@ def test_usage_stream_resumes_without_double_counting(spark, data_root, scratch)
     expected = Warehouse.from_dir(spark, src).mart("fct_product_usage").select(*again.columns)
     assert normalise(again.collect()) == normalise(expected.collect())
     assert normalise(read_usage_rollup(spark, root).collect()) == normalise(expected.collect())
+
+
+def test_replace_refuses_a_folder_that_is_not_a_table(spark, scratch):
+    target = os.path.join(scratch, "exports")
+    keep = os.path.join(target, "dim_accounts")
+    os.makedirs(keep)
+    with open(os.path.join(keep, "notes.txt"), "w") as f:
+        f.write("not a table")
+    df = spark.range(3)
+    with pytest.raises(P.NotATable):
+        P.replace_table(df, keep)
+    assert os.listdir(keep) == ["notes.txt"]
+    table = os.path.join(target, "other")
+    P.replace_table(df, table)
+    P.replace_table(spark.range(5), table)
+    assert spark.read.parquet(table).count() == 5
