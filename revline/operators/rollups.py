@@ -183,25 +183,25 @@ def lead_engagement(activities: DataFrame) -> DataFrame:
 def first_touch(activities: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Campaign of each lead's earliest touch that names a known campaign.
 
-    The earliest touch is a ``min`` over (activity_date, activity_id,
-    campaign_id): an aggregate with a map-side partial, so a lead with a very
-    large number of touches never lands in one sort.  The campaign table is
-    joined after the reduction, one row per lead.
+    Touches are joined to the campaign attributes first, and the earliest is
+    a ``min`` over (activity_date, activity_id, campaign fields): an
+    aggregate with a map-side partial, so a lead with a very large number of
+    touches never lands in one sort.  Ending in the per-lead aggregate also
+    tells the optimizer the result is unique per lead, so a mart that uses
+    none of its columns drops the whole rollup, activity scan included.
     """
-    known = campaigns.select("campaign_id").distinct()
-    touches = activities.where(F.col("campaign_id").isNotNull()).join(known, "campaign_id", "left_semi")
-    first = touches.groupBy("lead_id").agg(
-        F.min(F.struct("activity_date", "activity_id", "campaign_id")).alias("t"))
-    first = first.select("lead_id", F.col("t.campaign_id").alias("first_campaign_id"))
     camp = campaigns.select(
-        F.col("campaign_id").alias("first_campaign_id"),
-        F.col("name").alias("first_campaign_name"),
-        F.col("channel").alias("first_campaign_channel"),
-        F.col("type").alias("first_campaign_type"),
+        "campaign_id", F.col("name").alias("first_campaign_name"),
+        F.col("channel").alias("first_campaign_channel"), F.col("type").alias("first_campaign_type"),
         F.abs("cost").alias("first_campaign_cost"))
-    return first.join(camp, "first_campaign_id", "inner").select(
-        "lead_id", "first_campaign_id", "first_campaign_name", "first_campaign_channel",
-        "first_campaign_type", "first_campaign_cost")
+    touches = (activities.where(F.col("campaign_id").isNotNull())
+               .select("lead_id", "activity_date", "activity_id", "campaign_id")
+               .join(camp, "campaign_id", "inner"))
+    fields = ("first_campaign_name", "first_campaign_channel", "first_campaign_type", "first_campaign_cost")
+    first = touches.groupBy("lead_id").agg(
+        F.min(F.struct("activity_date", "activity_id", "campaign_id", *fields)).alias("t"))
+    return first.select("lead_id", F.col("t.campaign_id").alias("first_campaign_id"),
+                        *[F.col(f"t.{c}").alias(c) for c in fields])
 
 
 FEATURE_COUNTS = (
