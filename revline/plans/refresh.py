@@ -131,6 +131,22 @@ class _StagedWarehouse(Warehouse):
         self._staged.update(staged)
 
 
+def stored_warehouse(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                     roster: Iterable[tuple[int, str]] = DEFAULT_ROSTER) -> Warehouse:
+    """The warehouse a refresh wrote under ``root``, served from its stored tables.
+
+    Staged tables and marts are scans of their stored folders, so reports and
+    account resolution run on the built warehouse instead of recomputing it
+    from the raw exports.  ``as_of`` and ``roster`` should be the ones the
+    refresh used; they only matter for tables not stored.
+    """
+    store = WarehouseStore(spark, root)
+    wh = _StagedWarehouse(spark, staged_from_store(store), as_of, roster)
+    wh.raw = store.tables("raw", RAW_TABLES)
+    wh._marts.update(store.tables("marts", MART_NAMES))
+    return wh
+
+
 def build_marts(spark: SparkSession, raw: Mapping[str, DataFrame], staged: Mapping[str, DataFrame],
                 root: str, as_of: str = DEFAULT_AS_OF,
                 roster: Iterable[tuple[int, str]] = DEFAULT_ROSTER) -> DataFrame:

@@ -113,3 +113,20 @@ def test_replace_refuses_a_folder_that_is_not_a_table(spark, scratch):
     P.replace_table(df, table)
     P.replace_table(spark.range(5), table)
     assert spark.read.parquet(table).count() == 5
+
+
+def test_stored_warehouse_serves_the_refreshed_tables(spark, data_root, scratch):
+    from revline.operators import resolve as RS
+    from revline.plans.warehouse import Warehouse
+    src = os.path.join(data_root, "sf0.001")
+    root = os.path.join(scratch, "wh")
+    P.daily_warehouse_refresh(spark, src, root).collect()
+    stored = P.stored_warehouse(spark, root)
+    built = Warehouse.from_dir(spark, src)
+    for name in ("dim_accounts", "fct_funnel"):
+        assert normalise(stored.mart(name).collect()) == normalise(built.mart(name).collect())
+    assert normalise(stored.stg("calls").collect()) == normalise(built.stg("calls").collect())
+    inputs = spark.createDataFrame([(1, "northgate"), (2, "7")], "input_id long, query string")
+    got = RS.resolve_accounts(inputs, stored.marts(), stored.staged_tables())
+    want = RS.resolve_accounts(inputs, built.marts(), built.staged_tables())
+    assert normalise(got.collect()) == normalise(want.collect())
