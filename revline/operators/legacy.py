@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revline.functions import count_where, fix_sign, month_start, replace_columns, round_half_away
+from revline.operators.quality import run_data_tests
 from revline.operators.staging import drop_future, require
 from revline.settings import DEFAULT_AS_OF
 
@@ -62,3 +63,15 @@ def fct_workbook_usage(usage: DataFrame, workbooks: DataFrame) -> DataFrame:
         round_half_away(F.col("total_duration_seconds") / F.lit(60.0), 1).alias("total_duration_minutes"),
         round_half_away("avg_duration_raw", 1).alias("avg_duration_seconds"),
         "total_queries_run", tier.alias("engagement_tier"))
+
+
+# Keys of the legacy exports, each tested unique and not null, and their references.
+LEGACY_KEYS = {"workbook_usage": "event_id", "workbooks": "workbook_id", "chat_channels": "channel_id",
+               "chat_messages": "message_id"}
+LEGACY_RELATIONSHIPS = (("chat_messages", "channel_id", "chat_channels", "channel_id"),
+                        ("workbook_usage", "workbook_id", "workbooks", "workbook_id"))
+
+
+def legacy_quality_report(tables) -> DataFrame:
+    """The ten data tests of the legacy exports, one row per rule with its failure count."""
+    return run_data_tests(tables, LEGACY_KEYS, tuple(LEGACY_KEYS), tuple(LEGACY_KEYS), LEGACY_RELATIONSHIPS)

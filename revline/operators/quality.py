@@ -105,31 +105,32 @@ def orphan_references(raw: Mapping[str, DataFrame]) -> DataFrame:
         for child, col, parent, field in ORPHAN_RELATIONSHIPS])
 
 
-def quality_report(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The 26 declared tests, one row per rule with its failure count.
+def run_data_tests(tables: Mapping[str, DataFrame], keys: Mapping[str, str], unique: Sequence[str],
+                   not_null: Sequence[str],
+                   relationships: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Unique and not-null tests of table keys and reference tests, one row per rule.
 
     The unique and not-null tests of a table share one aggregation: keys are
     counted per value once, then the repeated values and the null group are
     counted from that.
     """
     frames = []
-    for t in RAW_TABLES:
-        key = RAW_KEYS[t]
-        per_key = raw[t].groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    for t, key in keys.items():
+        per_key = tables[t].groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
         summary = per_key.agg(
             F.count(F.when(F.col("k").isNotNull() & (F.col("n") > 1), 1)).alias("dup"),
             F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).alias("nul"))
         tests = []
-        if t in UNIQUE_TESTED:
+        if t in unique:
             tests.append(F.struct(F.lit(f"unique:{t}.{key}").alias("rule"),
                                   F.col("dup").cast("long").alias("failures")))
-        if t in NOT_NULL_TESTED:
+        if t in not_null:
             tests.append(F.struct(F.lit(f"not_null:{t}.{key}").alias("rule"),
                                   F.col("nul").cast("long").alias("failures")))
         if tests:
             frames.append(summary.select(F.inline(F.array(*tests))))
-    for child, col, parent, field in RELATIONSHIPS:
-        orphans = check_relationship(raw[child], col, raw[parent], field)
+    for child, col, parent, field in relationships:
+        orphans = check_relationship(tables[child], col, tables[parent], field)
         frames.append(orphans.agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
             F.lit(f"relationships:{child}.{col}").alias("rule"), "failures"))
     report = _union(frames)
@@ -137,6 +138,12 @@ def quality_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     return report.select("rule", "failures", failed.alias("should_warn"), failed.alias("should_error"))
 
 
+def quality_report(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """The 26 declared tests on the raw tables, one row per rule with its failure count."""
+    return run_data_tests(raw, {t: RAW_KEYS[t] for t in RAW_TABLES}, UNIQUE_TESTED, NOT_NULL_TESTED,
+                          RELATIONSHIPS)
+
+
 class QualityGateFailed(RuntimeError):
     """At least one data test failed; downstream marts must not be rebuilt."""
 

@@ -59,3 +59,22 @@ def test_monthly_usage_tiers_and_rounding(spark):
     assert (feb.total_duration_seconds, feb.avg_duration_seconds, feb.total_queries_run) == (0, 0.0, 0)
     other = got[(6, dt.date(2024, 2, 1))]
     assert (other.explores, other.engagement_tier, other.workbook_name) == (1, "Rare", None)
+
+
+def test_legacy_data_tests_count_failures(spark):
+    tables = {
+        "workbook_usage": table(spark, "workbook_usage", [dict(event_id=1, workbook_id=9), dict(event_id=1, workbook_id=8),
+                                                          dict(event_id=None, workbook_id=None)]),
+        "workbooks": table(spark, "workbooks", [dict(workbook_id=9)]),
+        "chat_channels": table(spark, "chat_channels", [dict(channel_id=1), dict(channel_id=1), dict(channel_id=2)]),
+        "chat_messages": table(spark, "chat_messages", [dict(message_id=1, channel_id=3), dict(message_id=2, channel_id=3),
+                                                        dict(message_id=3, channel_id=None)])}
+    got = {r.rule: (r.failures, r.should_error) for r in L.legacy_quality_report(tables).collect()}
+    assert len(got) == 10
+    assert got["unique:workbook_usage.event_id"] == (1, True)
+    assert got["not_null:workbook_usage.event_id"] == (1, True)
+    assert got["unique:chat_channels.channel_id"] == (1, True)
+    assert got["relationships:chat_messages.channel_id"] == (2, True)
+    assert got["relationships:workbook_usage.workbook_id"] == (1, True)
+    assert got["unique:workbooks.workbook_id"] == (0, False)
+    assert got["not_null:chat_messages.message_id"] == (0, False)
