@@ -75,14 +75,33 @@ PLANNED = sorted(n for n, f in vars(jobs).items()
                          for p in list(inspect.signature(f).parameters.values())[2:]))
 
 
-@pytest.mark.parametrize("name", PLANNED)
-def test_plan_has_no_python_rows_global_windows_or_keyless_joins(spark, data_root, name):
-    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+def plan_problems(df) -> list[str]:
+    """Python row evaluation, windows without a partition key and joins without an equality key."""
     qe = df._jdf.queryExecution()
+    found = []
     for node in _walk(qe.optimizedPlan()):
         kind = node.nodeName()
-        assert kind not in ("BatchEvalPython", "ArrowEvalPython"), kind
-        if kind in ("Window", "WindowGroupLimit"):
-            assert not node.partitionSpec().isEmpty(), f"{kind} without a partition key"
+        if kind in ("BatchEvalPython", "ArrowEvalPython"):
+            found.append(kind)
+        if kind in ("Window", "WindowGroupLimit") and node.partitionSpec().isEmpty():
+            found.append(f"{kind} without a partition key")
     for node in _walk(qe.sparkPlan()):
-        assert node.nodeName() not in ("BroadcastNestedLoopJoin", "CartesianProduct"), node.nodeName()
+        if node.nodeName() in ("BroadcastNestedLoopJoin", "CartesianProduct"):
+            found.append(node.nodeName())
+    return found
+
+
+def test_plan_check_finds_each_problem(spark):
+    from pyspark.sql import Window
+    df = spark.range(10)
+    assert plan_problems(df.select(F.udf(lambda x: x + 1, "long")("id"))) == ["BatchEvalPython"]
+    ranked = df.withColumn("r", F.row_number().over(Window.orderBy("id")))
+    assert "Window without a partition key" in plan_problems(ranked)
+    assert plan_problems(df.crossJoin(spark.range(3).withColumnRenamed("id", "j")))
+    assert plan_problems(df.groupBy((F.col("id") % 2).alias("k")).count()) == []
+
+
+@pytest.mark.parametrize("name", PLANNED)
+def test_plan_has_no_python_rows_global_windows_or_keyless_joins(spark, data_root, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    assert plan_problems(df) == []
