@@ -288,3 +288,42 @@ def test_stage_durations_counts_open_visits_without_days(spark):
     disc = rows[1]
     assert (disc.visits, disc.deals, disc.completed_visits, disc.open_visits) == (3, 2, 2, 1)
     assert (disc.avg_days_in_stage, disc.max_days_in_stage) == (2.0, 4)
+
+
+def test_lead_attribution_takes_id_and_source_independently(spark):
+    leads = S.stg_leads(raw(spark, "leads", [dict(lead_id=1, source="Webinar", converted_opp_id=7),
+                                             dict(lead_id=2, source="Event", converted_opp_id=7),
+                                             dict(lead_id=3, source="Ads")]))
+    rows = R.deal_lead_attribution(leads).collect()
+    assert [(r.opp_id, r.attributed_lead_id, r.attributed_lead_source) for r in rows] == [(7, 1, "Event")]
+
+
+def test_call_on_a_dropped_deal_is_kept(spark):
+    opps = S.stg_opportunities(raw(spark, "opportunities", [
+        dict(opp_id=1, account_id=10, name="Kept deal", close_date=D(2024, 3, 1), created_date=D(2024, 1, 1),
+             created_at=T(2024, 1, 1)),
+        dict(opp_id=2, account_id=10, name="Dropped deal", close_date=None, created_date=D(2024, 1, 1),
+             created_at=T(2024, 1, 1))]))
+    calls = S.stg_calls(raw(spark, "calls", [dict(call_id=5, opp_id=1, call_date=T(2024, 2, 1)),
+                                             dict(call_id=6, opp_id=2, call_date=T(2024, 2, 1))]))
+    accounts = S.stg_accounts(raw(spark, "accounts", [dict(account_id=10, name="Acme")]))
+    trackers = S.stg_call_trackers(raw(spark, "call_trackers", []))
+    got = {r.call_id: r for r in M.fct_calls(calls, opps, accounts, trackers).collect()}
+    assert (got[5].opp_name, got[5].account_name) == ("Kept deal", "Acme")
+    assert (got[6].opp_id, got[6].opp_name, got[6].account_id, got[6].account_name) == (2, None, None, None)
+    assert got[6].total_mentions == 0
+
+
+def test_generic_opening_prints_none_for_a_missing_industry(spark):
+    from revline.operators import outreach as E
+    sig = spark.createDataFrame(
+        [(1, "Acme", None, None, None, None)],
+        "account_id long, name string, industry string, has_deal boolean, has_usage boolean, has_lead boolean")
+    sig = sig.select("*", *[F.lit(None).cast(t).alias(c) for c, t in (
+        ("deal_stage", "string"), ("deal_amount", "long"), ("deal_next_step", "string"),
+        ("deal_buying_signals", "long"), ("call_risk", "long"), ("call_objections", "long"),
+        ("lead_email", "string"), ("lead_campaign", "string"), ("engagement_tier", "string"),
+        ("active_users", "long"), ("usage_trend_pct", "double"))])
+    row = E.outreach_opening(sig).first()
+    assert row.opening == "I was looking at Acme and your work in None."
+    assert E.outreach_reason(sig).first().reason == E.REASON_DEFAULT
