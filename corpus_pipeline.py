@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revline.llm import decontaminate, language_id, simhash
+from revline.llm import decontaminate, language_id, line_dedup, mixing, simhash
 from revline.settings import materialize
 
 #: A document whose best language has a smaller share of its positions is taken for noise.
@@ -20,6 +20,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(materialize(rejected.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
+def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut lines that recur across documents; every document stays."""
+    return line_dedup.drop_recurring_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group."""
     groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
@@ -34,10 +39,17 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.join(materialize(hit), "doc_id", "left_anti").select(docs.columns)
 
 
+def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat or leave out documents so that the sources reach their weights."""
+    return mixing.mix_sources(docs)
+
+
 STAGES = [
     ("language identification", keep_known_languages),
+    ("line deduplication", drop_recurring_lines),
     ("near-duplicate removal", keep_one_of_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
+    ("source mixing", mix_by_source),
 ]
 
 

@@ -12,7 +12,11 @@ from revline.llm.decontaminate import benchmark_overlap
 from revline.llm.exact_dedup import DigestIndex
 from revline.llm.language_id import identify_languages, train_language_model
 from revline.llm.license_scan import scan_licenses
+from revline.llm.line_dedup import drop_recurring_lines
+from revline.llm.lm_score import score_documents
+from revline.llm.mixing import mix_sources
 from revline.llm.simhash import near_duplicates
+from revline.llm.substring_dedup import remove_repeated
 from revline.settings import ensure_checkpoint_dir
 
 
@@ -75,3 +79,24 @@ def document_languages(spark, source_dir) -> DataFrame:
     docs = _table(spark, source_dir, "documents")
     model = train_language_model(docs.where(~held_out()))
     return identify_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def substring_dedup(spark, source_dir) -> DataFrame:
+    """What is left of every document without 13-word sequences that an earlier one holds."""
+    return remove_repeated(_table(spark, source_dir, "documents"), 13, digest=True).withColumnRenamed("kept", "kept_sha256")
+
+
+def document_scores(spark, source_dir) -> DataFrame:
+    """Bigram score and perplexity of every document, against all others."""
+    return score_documents(_table(spark, source_dir, "documents"))
+
+
+def line_dedup(spark, source_dir) -> DataFrame:
+    """All documents without lines that recur across them."""
+    return drop_recurring_lines(_table(spark, source_dir, "documents"))
+
+
+def source_mix(spark, source_dir) -> DataFrame:
+    """The documents to train on, once for each time they are to be read, by source weight."""
+    mixed = mix_sources(_table(spark, source_dir, "documents"))
+    return mixed.select("doc_id", "source", "n_chars", "mix_pass", "mix_place")
