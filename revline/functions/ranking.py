@@ -63,7 +63,7 @@ class SortKey:
             return [null_rank, -F.datediff(e, F.lit("1970-01-01").cast("date"))]
         if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
             day = -F.datediff(e.cast("date"), F.lit("1970-01-01").cast("date"))
-            second = -(F.hour(e) * 3600 + F.minute(e) * 60 + F.second(e))
+            second = -(F.hour(e) * 3600 + F.minute(e) * 60 + F.date_part(F.lit("SECOND"), e))
             return [null_rank, day, second]
         if isinstance(dtype, T.BooleanType):
             return [null_rank, -e.cast("int")]
@@ -81,11 +81,9 @@ def positions_within(df: DataFrame, key: str, order: Sequence[SortKey],
     them (partition spans and the final join) see one fixed partitioning,
     also after an executor loss.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(key).asc()] + [k.sort_order() for k in order]
     tagged = (df.where(F.col(key).isNotNull())
-              .repartitionByRange(parts, *sort_cols)
+              .repartitionByRange(*sort_cols)
               .sortWithinPartitions(*sort_cols)
               .withColumn("__pid", F.spark_partition_id())
               .withColumn("__mid", F.monotonically_increasing_id()))

@@ -8,12 +8,15 @@ DataFrame without collecting it.  Optional keyword parameters (``as_of``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revline.operators import context as C
 from revline.operators import deal_reports as DR
+from revline.operators import legacy as L
+from revline.operators import history as H
 from revline.operators import outreach as E
 from revline.operators import quality as Q
 from revline.operators import resolve as RS
@@ -377,11 +380,67 @@ def outreach_for_inputs(spark, source_dir, inputs: DataFrame, as_of=DEFAULT_AS_O
     return E.outreach(RS.best_account(ranked), drafts)
 
 
+# ---------------------------------------------------------------- history
+
+def usage_retention(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of each month's new product users who were active again in each later month."""
+    return H.usage_retention(_wh(spark, source_dir, as_of).stg("product_events"))
+
+
+def stage_snapshots(spark, source_dir, first_month="2022-01", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open deals and their amount per stage at each past month's end."""
+    w = _wh(spark, source_dir, as_of)
+    return H.stage_snapshots(w.stg("opportunities"), w.stg("stage_history"), first_month, as_of)
+
+
+def campaign_attribution(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Won revenue shared among all campaigns that touched the converted leads, against cost."""
+    w = _wh(spark, source_dir, as_of)
+    return H.campaign_attribution(w.stg("campaigns"), w.stg("lead_activities"), w.stg("leads"), w.stg("opportunities"))
+
+
+# ---------------------------------------------------------------- legacy exports
+
+def _export(spark, source_dir, name) -> DataFrame:
+    return spark.read.parquet(f"{source_dir}/{name}.parquet")
+
+
+def stg_workbook_usage(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned BI-workbook usage events."""
+    return L.stg_workbook_usage(_export(spark, source_dir, "workbook_usage"), as_of)
+
+
+def stg_workbooks(spark, source_dir) -> DataFrame:
+    """Cleaned BI-workbook catalog."""
+    return L.stg_workbooks(_export(spark, source_dir, "workbooks"))
+
+
+def stg_chat_channels(spark, source_dir) -> DataFrame:
+    """Cleaned deal chat channels."""
+    return L.stg_chat_channels(_export(spark, source_dir, "chat_channels"))
+
+
+def stg_chat_messages(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cleaned deal chat messages."""
+    return L.stg_chat_messages(_export(spark, source_dir, "chat_messages"), as_of)
+
+
+def fct_workbook_usage(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly BI-workbook usage per user and workbook."""
+    return L.fct_workbook_usage(stg_workbook_usage(spark, source_dir, as_of), stg_workbooks(spark, source_dir))
+
+
+def legacy_quality_report(spark, source_dir) -> DataFrame:
+    """The data tests of the workbook and chat exports."""
+    return L.legacy_quality_report({name: _export(spark, source_dir, name) for name in L.LEGACY_KEYS})
+
+
 # ---------------------------------------------------------------- warehouse builds
 
 def _root(spark, source_dir, root=None):
-    """Warehouse root for one source folder: given, or under the session warehouse."""
-    return root or f"{P.default_root(spark)}/{os.path.basename(os.path.normpath(source_dir))}"
+    """Warehouse root for one source folder: given, or named by its full path under the session warehouse."""
+    source = source_dir.rstrip("/")
+    return root or f"{P.default_root(spark)}/{os.path.basename(source)}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
 
 
 def ingest_raw_sources(spark, source_dir, root=None):

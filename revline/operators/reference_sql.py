@@ -4,7 +4,9 @@ Each query's SQL lives in ``sql/<name>.sql`` beside the operators, written
 for DuckDB over the raw tables registered as views under their own names.
 A file may start with ``-- uses: a, b`` naming other files it reads as
 tables; ``reference_sql`` inlines them as common table expressions in
-dependency order.  Defaults (as_of 2025-03-01, roster 1..16) are written in.
+dependency order.  A named table without a file is one that the caller registers
+from the library's own result (``built_tables``); such tables have hand-built
+tests of their own.  Defaults (as_of 2025-03-01, roster 1..16) are written in.
 """
 
 from __future__ import annotations
@@ -28,10 +30,17 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+def built_tables(name: str) -> set[str]:
+    """Tables besides the raw ones that a query's SQL reads."""
+    if name not in available():
+        return {name}
+    return set().union(*map(built_tables, _read(name)[0]))
+
+
 def reference_sql(name: str) -> str:
-    """The self-contained SQL of one query over the raw tables."""
+    """The SQL of one query over the raw tables and its built tables."""
     order: list[str] = []
-    seen: set[str] = set()
+    seen: set[str] = built_tables(name)
 
     def visit(n: str) -> None:
         if n in seen:

@@ -215,16 +215,21 @@ FEATURE_COUNTS = (
 
 
 def account_month_usage(events: DataFrame) -> DataFrame:
-    """Users, features, events and feature/action counts per account and month."""
-    feat = F.col("feature")
-    act = F.col("action")
-    return events.groupBy("account_id", month_start("event_timestamp").alias("usage_month")).agg(
+    """Users, features, events and feature/action counts per account and month.
+
+    Events are first counted per user, feature and action, so that the distinct
+    counts copy these few rows and not every event.
+    """
+    kinds = events.groupBy("account_id", month_start("event_timestamp").alias("usage_month"),
+                           "product_user_id", "feature", "action").agg(F.count(F.lit(1)).alias("n"))
+    counted = lambda column, value: F.sum(F.when(F.col(column) == value, F.col("n")).otherwise(0))
+    return kinds.groupBy("account_id", "usage_month").agg(
         F.countDistinct("product_user_id").alias("active_users"),
-        F.count(F.lit(1)).alias("total_events"),
+        F.sum("n").alias("total_events"),
         F.countDistinct("feature").alias("unique_features_used"),
-        *[count_where(feat == value).alias(name) for name, value in FEATURE_COUNTS],
-        count_where(act == "create").alias("create_actions"),
-        count_where(act == "view").alias("view_actions"),
+        *[counted("feature", value).alias(name) for name, value in FEATURE_COUNTS],
+        counted("action", "create").alias("create_actions"),
+        counted("action", "view").alias("view_actions"),
     )
 
 

@@ -1,12 +1,11 @@
 """Loading, publishing and rebuilding the warehouse layers as Parquet tables.
 
 A warehouse root holds three layers, ``raw``, ``staging`` and ``marts``, one
-folder per table.  Every write is a full replacement of a table folder, and
-only of a folder that holds a Parquet table (see ``replace_table``).  Each layer is read
-back from its files before the next layer is built, so the plan of a layer
-starts at a scan of the previous layer (the staged deals, which five marts
-read, are computed once) and a rerun after a stop at any point recomputes
-from stored tables only.
+folder per table.  A write adds a version folder beside the earlier ones and
+marks it complete at the end.  Readers take the latest complete version, so
+one that is open during a refresh keeps its files, and what a stopped write
+left behind is ignored by the rerun.  Earlier versions are never removed here:
+keep them as long as readers may need them, and let the storage expire them.
 
 The marts are rebuilt only after the data tests on the raw layer pass; on a
 failure the previous marts are left untouched.
@@ -15,7 +14,8 @@ failure the previous marts are left untouched.
 from __future__ import annotations
 
 import os
-import re
+import time
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,33 +31,42 @@ LAYERS = ("raw", "staging", "marts")
 REPORT_EXTRACTS = MART_NAMES + ("stg_opportunities", "stg_stage_history")
 
 
-class NotATable(RuntimeError):
-    """A folder to be replaced holds files that no Parquet table write makes."""
+_VERSION, _READY = "version-", "_READY"
 
 
-# File names a Spark Parquet write leaves in a table folder.
-_TABLE_FILE = re.compile(r"^(part-.*|_SUCCESS|_committed_.*|_started_.*|\..*\.crc|.*\.parquet)$")
+def _folder(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and a function that makes its paths."""
+    jvm = spark.sparkContext._jvm
+    at = jvm.org.apache.hadoop.fs.Path
+    return at(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new version of the table at ``path``, which readers don't see yet."""
+    version = f"{path}/{_VERSION}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return version
+
+
+def publish_version(spark: SparkSession, version: str) -> None:
+    """Mark a written version as complete; from now on it is the table."""
+    fs, at = _folder(spark, version)
+    fs.create(at(f"{version}/{_READY}"), True).close()
 
 
 def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df``.
+    """Replace the table at ``path`` in one step; nothing that is there is changed or removed."""
+    publish_version(df.sparkSession, write_version(df, path))
 
-    Only a missing folder or one that holds nothing but the files of a
-    Parquet table write is replaced; any other folder is left untouched and
-    the job fails, so a mistyped root or target never wipes unrelated files.
-    """
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        if not fs.getFileStatus(hpath).isDirectory():
-            raise NotATable(f"{path} is a file, not a table folder")
-        foreign = [st.getPath().getName() for st in fs.listStatus(hpath)
-                   if st.isDirectory() or not _TABLE_FILE.match(st.getPath().getName())]
-        if foreign:
-            raise NotATable(f"{path} holds {sorted(foreign)[:5]}, which no table write makes")
-    df.write.mode("overwrite").parquet(path)
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of the table at ``path``."""
+    fs, at = _folder(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(at(path))]
+    for name in sorted((n for n in names if n.startswith(_VERSION)), reverse=True):
+        if fs.exists(at(f"{path}/{name}/{_READY}")):
+            return spark.read.parquet(f"{path}/{name}")
+    raise FileNotFoundError(f"{path} holds no complete table")
 
 
 def default_root(spark: SparkSession) -> str:
@@ -75,14 +84,16 @@ class WarehouseStore:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def write(self, layer: str, name: str, df: DataFrame) -> int:
-        """Replace a table and return the rows now stored in it."""
-        path = self.path(layer, name)
-        replace_table(df, path)
-        return self.spark.read.parquet(path).count()
+    def write(self, layer: str, tables: Iterable[tuple[str, DataFrame]]) -> list[tuple[str, int]]:
+        """Replace tables together, once all are written; returns the rows of each."""
+        written = [(name, write_version(df, self.path(layer, name))) for name, df in tables]
+        counts = [(name, self.spark.read.parquet(version).count()) for name, version in written]
+        for _, version in written:
+            publish_version(self.spark, version)
+        return counts
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return read_table(self.spark, self.path(layer, name))
 
     def tables(self, layer: str, names: Iterable[str]) -> dict[str, DataFrame]:
         return {n: self.read(layer, n) for n in names}
@@ -98,8 +109,9 @@ def ingest_raw_sources(spark: SparkSession, source_dir: str, root: str,
                        fmt: str = "parquet") -> DataFrame:
     """Load the twelve source exports unchanged into the raw layer.
 
-    Every source is opened and checked against its declared schema before any
-    table is replaced, so a mismatch fails the job with the layer intact.
+    Columns are checked against the declared schemas before anything is written,
+    and tables are replaced only once all twelve are written, so neither a
+    mismatch nor a bad value in any file changes the layer.
     """
     store = WarehouseStore(spark, root)
     if fmt == "csv":
@@ -107,7 +119,7 @@ def ingest_raw_sources(spark: SparkSession, source_dir: str, root: str,
                    for n in RAW_TABLES}
     else:
         sources = {n: read_raw(spark, source_dir, n, fmt) for n in RAW_TABLES}
-    return _counts(spark, [(n, store.write("raw", n, sources[n])) for n in RAW_TABLES])
+    return _counts(spark, store.write("raw", [(n, sources[n]) for n in RAW_TABLES]))
 
 
 def publish_staging(spark: SparkSession, raw: Mapping[str, DataFrame], root: str,
@@ -115,7 +127,7 @@ def publish_staging(spark: SparkSession, raw: Mapping[str, DataFrame], root: str
     """Write the twelve staged tables, all cleaned at one as_of."""
     store = WarehouseStore(spark, root)
     staged = Warehouse(spark, raw, as_of).staged_tables()
-    return _counts(spark, [(n, store.write("staging", n, df)) for n, df in staged.items()])
+    return _counts(spark, store.write("staging", staged.items()))
 
 
 def staged_from_store(store: WarehouseStore) -> dict[str, DataFrame]:
@@ -158,7 +170,7 @@ def build_marts(spark: SparkSession, raw: Mapping[str, DataFrame], staged: Mappi
     Q.enforce(Q.quality_report(raw))
     store = WarehouseStore(spark, root)
     wh = _StagedWarehouse(spark, staged, as_of, roster)
-    return _counts(spark, [(n, store.write("marts", n, wh.mart(n))) for n in MART_NAMES])
+    return _counts(spark, store.write("marts", [(n, wh.mart(n)) for n in MART_NAMES]))
 
 
 def daily_warehouse_refresh(spark: SparkSession, source_dir: str, root: str,
@@ -180,10 +192,13 @@ def daily_warehouse_refresh(spark: SparkSession, source_dir: str, root: str,
 
 
 def export_report_sources(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
-    """Write full extracts of the dashboard tables, one folder each, replacing earlier ones."""
+    """Write full extracts of the dashboard tables, one folder each, replacing earlier ones.
+
+    Dashboards open an extract with ``read_table`` or take the latest version folder marked _READY.
+    """
     out = []
     for name in REPORT_EXTRACTS:
         path = f"{target.rstrip('/')}/{name}"
         replace_table(tables[name], path)
-        out.append((name, spark.read.parquet(path).count()))
+        out.append((name, read_table(spark, path).count()))
     return _counts(spark, out, ("extract_name", "row_count"))

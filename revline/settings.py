@@ -30,23 +30,28 @@ def as_of_date(as_of: str = DEFAULT_AS_OF) -> Column:
 
 
 def build_session(master: str = "local[*]", app_name: str = "revline",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session tuned for the warehouse jobs.
 
     AQE coalesces the small shuffles of dimension rollups and splits skewed
     join partitions; the session zone is UTC so that date truncation of the
-    zone-less timestamps is stable.
+    zone-less timestamps is stable.  ``shuffle_partitions`` should follow the data
+    size; unset, the cluster's own setting holds.  Streams keep their state in
+    RocksDB, outside the heap.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

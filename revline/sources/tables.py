@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revline.sources.schemas import RAW_SCHEMAS
@@ -26,14 +27,20 @@ def read_source(spark: SparkSession, path: str, schema: T.StructType | None = No
 
     Parquet files carry their own schema; it must equal the declared one
     (names, order and types), otherwise the scan fails before any downstream
-    write.  CSV exports are read headered with the declared schema, an empty
-    field being null, and a malformed row failing the scan.
+    write.  CSV exports must have the declared columns in their header, in order;
+    an empty field is null, and a value of another type fails the scan.  Without
+    a declared schema, whole numbers are read as long and times without a zone.
     """
     if fmt == "csv":
         reader = spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST")
         if schema is None:
-            return reader.option("inferSchema", True).csv(path)
-        return reader.schema(schema).csv(path)
+            found = reader.option("inferSchema", True).csv(path)
+            wider = {"int": "long", "timestamp": "timestamp_ntz"}
+            return found.select(*(F.col(f"`{n}`").cast(wider.get(t, t)).alias(n) for n, t in found.dtypes))
+        header = reader.csv(path).columns
+        if header != schema.fieldNames():
+            raise SchemaMismatch(f"{path}: columns {header} differ from the declared {schema.fieldNames()}")
+        return reader.option("enforceSchema", False).schema(schema).csv(path)
     df = spark.read.format(fmt).load(path)
     if schema is not None and not _same_shape(df.schema, schema):
         raise SchemaMismatch(

@@ -22,6 +22,8 @@ changes) and joins the two tables into the rollup.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ ROLLUP_COLUMNS = ("account_id", "usage_month", "active_users", "total_events", "
 
 
 def event_stream(spark: SparkSession, landing_dir: str, pattern: str = "product_events*.parquet",
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_trigger: int = 1000) -> DataFrame:
     """Product event files of a landing folder as an unbounded stream, in file order."""
     return (spark.readStream.schema(RAW_SCHEMAS["product_events"])
             .option("pathGlobFilter", pattern)
@@ -77,10 +79,15 @@ def _latest(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
+def _as_of_root(root: str, as_of: str) -> str:
+    """State and tables of one as_of, as another one lets other events through."""
+    return f"{root.rstrip('/')}/as_of_{re.sub('[^0-9A-Za-z]+', '-', as_of)}"
+
+
 def start_usage_rollup(spark: SparkSession, landing_dir: str, root: str, as_of: str = DEFAULT_AS_OF,
-                       available_now: bool = False, files_per_trigger: int = 1):
+                       available_now: bool = False, files_per_trigger: int = 1000):
     """Start both streaming queries; returns them (callers await or stop them)."""
-    root = root.rstrip("/")
+    root = _as_of_root(root, as_of)
     events = stg_product_events(event_stream(spark, landing_dir, files_per_trigger=files_per_trigger), as_of)
     events = events.withColumn("usage_month", month_start("event_timestamp"))
     started = []
@@ -93,9 +100,9 @@ def start_usage_rollup(spark: SparkSession, landing_dir: str, root: str, as_of:
     return started
 
 
-def read_usage_rollup(spark: SparkSession, root: str) -> DataFrame:
+def read_usage_rollup(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The current rollup: one row per (account_id, usage_month)."""
-    root = root.rstrip("/")
+    root = _as_of_root(root, as_of)
     keys = ("account_id", "usage_month")
     counts = _latest(spark.read.parquet(f"{root}/tables/counts"), keys)
     distinct = _latest(spark.read.parquet(f"{root}/tables/distinct"), keys)
@@ -112,4 +119,4 @@ def run_usage_rollup(spark: SparkSession, landing_dir: str, root: str,
     """Process every file available now (resuming from the checkpoints), then read the rollup."""
     for query in start_usage_rollup(spark, landing_dir, root, as_of, available_now=True):
         query.awaitTermination()
-    return read_usage_rollup(spark, root)
+    return read_usage_rollup(spark, root, as_of)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from frames import normalise
 
+from revline import jobs
 from revline.operators.quality import QualityGateFailed
 from revline.plans import refresh as P
 from revline.sources import RAW_TABLES, RawTables, SchemaMismatch
@@ -69,7 +70,7 @@ def test_export_reads_back_equal(spark, data_root, scratch):
     tables = dict(w.marts(), stg_opportunities=w.stg("opportunities"), stg_stage_history=w.stg("stage_history"))
     out = {r.extract_name: r.row_count for r in P.export_report_sources(spark, tables, scratch).collect()}
     assert set(out) == set(P.REPORT_EXTRACTS)
-    back = spark.read.parquet(os.path.join(scratch, "dim_accounts"))
+    back = P.read_table(spark, os.path.join(scratch, "dim_accounts"))
     assert normalise(back.collect()) == normalise(tables["dim_accounts"].collect())
 
 
@@ -99,20 +100,49 @@ def test_usage_stream_resumes_without_double_counting(spark, data_root, scratch)
     assert normalise(read_usage_rollup(spark, root).collect()) == normalise(expected.collect())
 
 
-def test_replace_refuses_a_folder_that_is_not_a_table(spark, scratch):
-    target = os.path.join(scratch, "exports")
-    keep = os.path.join(target, "dim_accounts")
-    os.makedirs(keep)
-    with open(os.path.join(keep, "notes.txt"), "w") as f:
-        f.write("not a table")
-    df = spark.range(3)
-    with pytest.raises(P.NotATable):
-        P.replace_table(df, keep)
-    assert os.listdir(keep) == ["notes.txt"]
-    table = os.path.join(target, "other")
-    P.replace_table(df, table)
+def test_a_stopped_write_and_an_open_reader_survive_a_replacement(spark, scratch):
+    table = os.path.join(scratch, "table")
+    P.replace_table(spark.range(3), table)
+    reader = P.read_table(spark, table)
+    os.makedirs(os.path.join(P.write_version(spark.range(9), table), "_temporary", "0"))
+    assert P.read_table(spark, table).count() == 3
     P.replace_table(spark.range(5), table)
-    assert spark.read.parquet(table).count() == 5
+    assert (reader.count(), P.read_table(spark, table).count()) == (3, 5)
+
+
+def test_sources_with_one_folder_name_have_roots_of_their_own(spark):
+    assert jobs._root(spark, "/a/daily/") == jobs._root(spark, "/a/daily") != jobs._root(spark, "/b/daily")
+
+
+def test_each_as_of_has_a_stream_state_of_its_own(spark, data_root, scratch):
+    from revline.plans.warehouse import Warehouse
+    src = os.path.join(data_root, "sf0.001")
+    for as_of in ("2025-03-01 00:00:00", "2024-01-01 00:00:00"):
+        got = run_usage_rollup(spark, src, scratch, as_of)
+        want = Warehouse.from_dir(spark, src, as_of).mart("fct_product_usage").select(*got.columns)
+        assert normalise(got.collect()) == normalise(want.collect())
+
+
+@pytest.mark.parametrize("fault", [None, "swapped header", "missing column", "bad value"])
+def test_csv_load_replaces_all_tables_or_none(spark, data_root, scratch, fault):
+    src, root = os.path.join(scratch, "csv"), os.path.join(scratch, "wh")
+    for name in RAW_TABLES:
+        df = RawTables(spark, os.path.join(data_root, "sf0.001"))[name].limit(20)
+        if name == "campaigns" and fault == "swapped header":
+            df = df.select(df.columns[1], df.columns[0], *df.columns[2:])
+        if name == "campaigns" and fault == "missing column":
+            df = df.drop("cost")
+        if name == "campaigns" and fault == "bad value":
+            df = df.withColumn("cost", F.lit("much"))
+        df.coalesce(1).write.option("header", True).option("escape", '"').csv(os.path.join(src, f"{name}.csv"))
+    if fault:
+        with pytest.raises(Exception):
+            P.ingest_raw_sources(spark, src, root, "csv")
+        with pytest.raises(Exception):
+            P.WarehouseStore(spark, root).read("raw", "accounts")
+    else:
+        assert P.ingest_raw_sources(spark, src, root, "csv").count() == 12
+        assert P.WarehouseStore(spark, root).read("raw", "accounts").count() == 20
 
 
 def test_stored_warehouse_serves_the_refreshed_tables(spark, data_root, scratch):

@@ -6,7 +6,7 @@ import pytest
 
 from frames import diff_rows, duckdb_connection
 from revline import jobs
-from revline.operators.reference_sql import available, reference_sql
+from revline.operators.reference_sql import available, built_tables, reference_sql
 
 QUERIES = [n for n in available() if hasattr(jobs, n)]
 # Queries that write tables or run streams get their own scratch warehouse.
@@ -29,6 +29,8 @@ def test_matches_reference(spark, data_root, scratch, name, scale):
     source_dir = os.path.join(data_root, scale)
     df = _run(spark, name, source_dir, scratch)
     con = duckdb_connection(source_dir)
+    for table in built_tables(name):
+        con.register(table, getattr(jobs, table)(spark, source_dir).toArrow())
     res = con.execute(reference_sql(name))
     cols = [c[0] for c in res.description]
     assert df.columns == cols
