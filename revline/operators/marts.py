@@ -48,12 +48,11 @@ def roster_frame(spark: SparkSession, roster: Iterable[tuple[int, str]] = DEFAUL
 def dim_reps(reps: DataFrame, opps: DataFrame, calls: DataFrame) -> DataFrame:
     """Each rostered rep's pipeline, forecast, win rate and call activity.
 
-    The roster is a bounded parameter, so it is broadcast; owners off the
-    roster vanish in the join.
+    Owners off the roster vanish in the join.
     """
     deals = R.rep_deal_stats(opps)
     talk = R.rep_call_stats(calls)
-    joined = F.broadcast(reps).join(deals, "owner_id", "left").join(talk, "owner_id", "left")
+    joined = reps.join(deals, "owner_id", "left").join(talk, "owner_id", "left")
     return joined.select(
         "owner_id", "rep_name",
         _zero("total_opportunities"), _zero("open_opportunities"), _zero("won_deals"),
@@ -70,8 +69,9 @@ def fct_opportunities(opps: DataFrame, accounts: DataFrame, calls: DataFrame, tr
     """Each staged deal with account, segment, call stats, topics, committee and lead.
 
     The four per-deal rollups share the opp_id key and are joined to the
-    deal in turn; columns a report does not read are pruned with their
-    rollup by the optimizer.
+    deal in turn; a report that reads none of a rollup's columns doesn't
+    compute it.  The accounts join always runs, as only a rollup is known to
+    hold each key once.
     """
     a = accounts.select(
         "account_id", F.col("name").alias("account_name"), "industry", "employee_count",
