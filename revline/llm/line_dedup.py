@@ -1,7 +1,7 @@
 """Removal of lines that recur across documents, with a tree of log templates.
 
-The tree has a fixed depth: lines part by their number of words and by their leading words, with all
-digits taken for one, and so end in leaves of lines that look alike. In each leaf the word that most
+The tree has a fixed depth: lines part by their number of words and by their leading words, with every
+number read as 0, and so end in leaves of lines that look alike. In each leaf the word that most
 lines have at a place is kept and a place without such a word becomes a variable field; lines that
 agree with this template closely enough are counted as one. Only DataFrame functions are used.
 """
@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from revline.settings import materialize
 
 
-def _lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Every line: its document's id and text hash, its place, its words, and hashes of line and leaf."""
+def _lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
+    """Every line of enough words: its document's id and text hash, its place, and hashes of line and leaf."""
     split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    masked = split.withColumn("line", F.trim(F.regexp_replace("line", "[0-9]+", "0"))).where("line <> ''")
-    return masked.select("doc_id", "text_key", "place", F.split("line", r"\s+").alias("words")).select(
-        "*", F.xxhash64(F.array_join("words", " ")).alias("line_key"),
-        F.xxhash64(F.size("words"), F.slice("words", 1, depth)).alias("leaf"))
+    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "[0-9]+", "0")).otherwise(F.col("line"))
+    return (split.withColumn("line", F.trim("line")).withColumn("n_words", spaces + 1).where(F.col("n_words") >= min_words)
+            .withColumn("line", masked)
+            .withColumn("line_key", F.xxhash64("line"))
+            .withColumn("leaf", F.xxhash64("n_words", F.substring_index("line", " ", depth))))
 
 
 def line_templates(lines: DataFrame, similarity: float, min_docs: int) -> DataFrame:
@@ -32,7 +34,8 @@ def line_templates(lines: DataFrame, similarity: float, min_docs: int) -> DataFr
     varied = materialize(wordings.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
                          .where((F.col("kinds") > 1) & (F.col("n") >= min_docs)).select("leaf"))
     kinds = materialize(lines.join(varied, "leaf", "left_semi").groupBy("leaf", "line_key")
-                        .agg(F.count("*").alias("n"), F.first("words").alias("words")))
+                        .agg(F.count("*").alias("n"), F.min("line").alias("line"))
+                        .withColumn("words", F.split("line", " ")))
     words = kinds.select("leaf", "line_key", "n", F.posexplode("words").alias("at", "word"))
     common = (words.groupBy("leaf", "at", "word").agg(F.sum("n").alias("n"))
               .groupBy("leaf", "at").agg(F.max(F.struct("n", "word")).alias("top"), F.sum("n").alias("all"))
@@ -54,7 +57,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 3,
     line only if no row with an id has it.
     """
     narrow = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    lines = _lines(narrow, depth).where(F.size("words") >= min_words)
+    lines = _lines(narrow, depth, min_words)
     keys = materialize(lines.select("doc_id", "text_key", "place", "line_key", "leaf"))
     templates = line_templates(lines, similarity, min_docs)
     placed = materialize(keys.join(templates, "line_key", "left").select(
