@@ -198,8 +198,9 @@ def train_language_model(docs: DataFrame, sample_docs: int = 1000, sample_words:
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(
         F.col(doc_id).cast("string"), F.length(text)).alias("pick")).where("text is not null and lang is not null")
     # Three times the wanted rows are let through by hash, so that ranking sees few rows of a frequent language.
+    # counts has a row per language, and the model an output for each, so it is small enough to broadcast.
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    likely = labelled.select("lang", "pick").join(counts, "lang").where(
+    likely = labelled.select("lang", "pick").join(F.broadcast(counts), "lang").where(
         F.pmod("pick", F.lit(1 << 32)) * F.col("n") <= (3 * sample_docs + 100) * (1 << 32))
     ranked = likely.select("lang", "pick").withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy("pick"))).where(F.col("rank") <= sample_docs)
