@@ -116,6 +116,11 @@ def strip_unicode(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), f"^{_SPACE}+|{_SPACE}+$", "")
 
 
+def squeeze_space(c: Column | str) -> Column:
+    """Remove white space at the ends and turn each inner run of it into one space."""
+    return F.regexp_replace(strip_unicode(c), f"{_SPACE}+", " ")
+
+
 def format_money(c: Column | str) -> Column:
     """'$' and the integer part with thousands commas; null gives 'unknown'."""
     x = col_of(c)

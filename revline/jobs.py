@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revline.operators import catalog as CA
 from revline.operators import context as C
 from revline.operators import deal_reports as DR
 from revline.operators import legacy as L
@@ -23,6 +24,8 @@ from revline.operators import resolve as RS
 from revline.operators import funnel_reports as FR
 from revline.operators import rollups as R
 from revline.operators import usage_reports as UR
+from revline.operators import win_model as WM
+from revline.operators.lead_matching import lead_account_matches as match_leads
 from revline.plans import refresh as P
 from revline.plans.warehouse import Warehouse
 from revline.settings import DEFAULT_AS_OF, DEFAULT_ROSTER
@@ -399,6 +402,29 @@ def campaign_attribution(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return H.campaign_attribution(w.stg("campaigns"), w.stg("lead_activities"), w.stg("leads"), w.stg("opportunities"))
 
 
+# ---------------------------------------------------------------- matching and scoring
+
+def lead_account_matches(spark, source_dir, min_similarity=0.8) -> DataFrame:
+    """Unconverted leads matched to the accounts with the most similar names."""
+    w = _wh(spark, source_dir)
+    return match_leads(w.stg("leads"), w.stg("accounts"), min_similarity)
+
+
+def _scored_deals(spark, source_dir, as_of, split_date):
+    w = _wh(spark, source_dir, as_of)
+    return WM.deal_win_model({n: w.stg(n) for n in ("opportunities", "accounts", "calls", "call_trackers", "contact_roles")}, split_date)
+
+
+def deal_win_model(spark, source_dir, as_of=DEFAULT_AS_OF, split_date=WM.DEFAULT_SPLIT) -> DataFrame:
+    """Probability to be won of every open deal, and of the closed ones held out to measure the model."""
+    return _scored_deals(spark, source_dir, as_of, split_date).drop("won")
+
+
+def deal_win_quality(spark, source_dir, as_of=DEFAULT_AS_OF, split_date=WM.DEFAULT_SPLIT) -> DataFrame:
+    """How well the win model ranks the held-out deals, and its mean probability against their won share."""
+    return WM.model_quality(_scored_deals(spark, source_dir, as_of, split_date))
+
+
 # ---------------------------------------------------------------- legacy exports
 
 def _export(spark, source_dir, name) -> DataFrame:
@@ -437,7 +463,7 @@ def legacy_quality_report(spark, source_dir) -> DataFrame:
 
 # ---------------------------------------------------------------- warehouse builds
 
-def _root(spark, source_dir, root=None):
+def warehouse_root(spark, source_dir, root=None):
     """Warehouse root for one source folder: given, or named by its full path under the session warehouse."""
     source = source_dir.rstrip("/")
     return root or f"{P.default_root(spark)}/{os.path.basename(source)}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
@@ -445,24 +471,35 @@ def _root(spark, source_dir, root=None):
 
 def ingest_raw_sources(spark, source_dir, root=None):
     """Load the twelve source exports into the raw layer; rows loaded per table."""
-    return P.ingest_raw_sources(spark, source_dir, _root(spark, source_dir, root))
+    return P.ingest_raw_sources(spark, source_dir, warehouse_root(spark, source_dir, root))
 
 
 def publish_staging(spark, source_dir, root=None, as_of=DEFAULT_AS_OF):
     """Write the twelve staged tables at one as_of; rows per staged table."""
-    return P.publish_staging(spark, RawTables(spark, source_dir), _root(spark, source_dir, root), as_of)
+    return P.publish_staging(spark, RawTables(spark, source_dir), warehouse_root(spark, source_dir, root), as_of)
 
 
 def build_marts(spark, source_dir, root=None, as_of=DEFAULT_AS_OF, roster=DEFAULT_ROSTER):
     """Test the raw tables, then replace the six marts; rows per mart."""
     w = _wh(spark, source_dir, as_of, roster)
     staged = {n: w.stg(n) for n in RAW_TABLES}
-    return P.build_marts(spark, w.raw, staged, _root(spark, source_dir, root), as_of, roster)
+    return P.build_marts(spark, w.raw, staged, warehouse_root(spark, source_dir, root), as_of, roster)
 
 
 def daily_warehouse_refresh(spark, source_dir, root=None, as_of=DEFAULT_AS_OF, roster=DEFAULT_ROSTER):
     """Load, stage, test and rebuild the warehouse; rows per written table."""
-    return P.daily_warehouse_refresh(spark, source_dir, _root(spark, source_dir, root), as_of, roster)
+    return P.daily_warehouse_refresh(spark, source_dir, warehouse_root(spark, source_dir, root), as_of, roster)
+
+
+def quarantine_rejects(spark, source_dir, root=None, as_of=DEFAULT_AS_OF):
+    """Set aside the raw rows that staging drops; their table, id and reason."""
+    return P.quarantine_rejects(spark, RawTables(spark, source_dir), warehouse_root(spark, source_dir, root), as_of)
+
+
+def column_catalog(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every staged and mart column with its type, search role and how well it is filled."""
+    w = _wh(spark, source_dir, as_of)
+    return CA.column_catalog(w.staged_tables(), "staging").unionByName(CA.column_catalog(w.marts(), "marts"))
 
 
 def export_report_sources(spark, source_dir, target=None, as_of=DEFAULT_AS_OF):
@@ -471,7 +508,7 @@ def export_report_sources(spark, source_dir, target=None, as_of=DEFAULT_AS_OF):
     tables = dict(w.marts())
     tables["stg_opportunities"] = w.stg("opportunities")
     tables["stg_stage_history"] = w.stg("stage_history")
-    target = target or f"{_root(spark, source_dir)}/exports"
+    target = target or f"{warehouse_root(spark, source_dir)}/exports"
     return P.export_report_sources(spark, tables, target)
 
 
@@ -483,5 +520,5 @@ def usage_rollup_stream(spark, source_dir, root=None, as_of=DEFAULT_AS_OF):
     The stream resumes from its checkpoints under the warehouse root, so a
     second run reads no file twice and returns the same rollup.
     """
-    stream_root = f"{_root(spark, source_dir, root)}/streams/usage_rollup"
+    stream_root = f"{warehouse_root(spark, source_dir, root)}/streams/usage_rollup"
     return S.run_usage_rollup(spark, source_dir, stream_root, as_of)

@@ -1,14 +1,15 @@
 """Loading, publishing and rebuilding the warehouse layers as Parquet tables.
 
-A warehouse root holds three layers, ``raw``, ``staging`` and ``marts``, one
-folder per table.  A write adds a version folder beside the earlier ones and
+A warehouse root holds the layers ``raw``, ``staging`` and ``marts``, and the
+tables of ``quality`` and ``quarantine``, one folder per table.  A write adds a version folder beside the earlier ones and
 marks it complete at the end.  Readers take the latest complete version, so
 one that is open during a refresh keeps its files, and what a stopped write
 left behind is ignored by the rerun.  Earlier versions are never removed here:
 keep them as long as readers may need them, and let the storage expire them.
 
 The marts are rebuilt only after the data tests on the raw layer pass; on a
-failure the previous marts are left untouched.
+failure the previous marts are left untouched.  Test results are stored either
+way, and so are the raw rows that staging drops.
 """
 
 from __future__ import annotations
@@ -16,17 +17,20 @@ from __future__ import annotations
 import os
 import time
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revline.operators import quality as Q
+from revline.operators.catalog import value_profile
+from revline.operators.quarantine import rejected_rows
 from revline.plans.warehouse import MART_NAMES, Warehouse
 from revline.settings import DEFAULT_AS_OF, DEFAULT_ROSTER
-from revline.sources import RAW_SCHEMAS, RAW_TABLES, read_raw, read_source
+from revline.sources import RAW_KEYS, RAW_SCHEMAS, RAW_TABLES, read_raw, read_source
 
-LAYERS = ("raw", "staging", "marts")
 # Tables the dashboards read: the six marts and two staged tables.
 REPORT_EXTRACTS = MART_NAMES + ("stg_opportunities", "stg_stage_history")
 
@@ -62,7 +66,7 @@ def replace_table(df: DataFrame, path: str) -> None:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The latest complete version of the table at ``path``."""
     fs, at = _folder(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(at(path))]
+    names = [s.getPath().getName() for s in fs.listStatus(at(path))] if fs.exists(at(path)) else []
     for name in sorted((n for n in names if n.startswith(_VERSION)), reverse=True):
         if fs.exists(at(f"{path}/{name}/{_READY}")):
             return spark.read.parquet(f"{path}/{name}")
@@ -164,11 +168,13 @@ def build_marts(spark: SparkSession, raw: Mapping[str, DataFrame], staged: Mappi
                 roster: Iterable[tuple[int, str]] = DEFAULT_ROSTER) -> DataFrame:
     """Run the data tests on the raw layer, then replace the six marts.
 
-    ``staged`` maps raw table names to staged tables.  A failed test raises
-    ``QualityGateFailed`` before any mart is written.
+    ``staged`` maps raw table names to staged tables.  The results are stored as
+    ``quality/latest``; a failed test then raises ``QualityGateFailed`` before any
+    mart is written.
     """
-    Q.enforce(Q.quality_report(raw))
     store = WarehouseStore(spark, root)
+    store.write("quality", [("latest", Q.quality_report(raw))])
+    Q.enforce(store.read("quality", "latest"))
     wh = _StagedWarehouse(spark, staged, as_of, roster)
     return _counts(spark, store.write("marts", [(n, wh.mart(n)) for n in MART_NAMES]))
 
@@ -191,6 +197,70 @@ def daily_warehouse_refresh(spark: SparkSession, source_dir: str, root: str,
     return spark.createDataFrame(rows, schema)
 
 
+_RUNS = ("run_number long, rule string, failures long, marts_replaced boolean, accounts_readable long")
+
+
+def _run_history(store: WarehouseStore) -> DataFrame:
+    """The stored test results of all runs: one row per run and rule."""
+    try:
+        return store.read("quality", "runs")
+    except FileNotFoundError:
+        return store.spark.createDataFrame([], _RUNS)
+
+
+def guarded_run(spark: SparkSession, raw: Mapping[str, DataFrame], root: str, run_number: int,
+                as_of: str = DEFAULT_AS_OF, roster: Iterable[tuple[int, str]] = DEFAULT_ROSTER) -> None:
+    """Test one delivery, keep the results, and replace the marts only if nothing failed.
+
+    The results are stored before the marts are touched, and once more with what became of them.
+    Repeating a run, also one that was stopped, replaces its results.
+    """
+    store = WarehouseStore(spark, root)
+    results = [(row["rule"], row["failures"]) for row in Q.quality_report(raw).collect()]
+    others = _run_history(store).where(F.col("run_number") != run_number)
+
+    def keep(replaced: bool) -> None:
+        published = replaced or not others.where((F.col("run_number") < run_number) & F.col("marts_replaced")).isEmpty()
+        readable = store.read("marts", "dim_accounts").count() if published else None
+        own = spark.createDataFrame([(run_number, rule, n, replaced, readable) for rule, n in results], _RUNS)
+        replace_table(others.unionByName(own).coalesce(1), store.path("quality", "runs"))
+
+    keep(False)
+    if not any(n for _, n in results):
+        store.write("marts", Warehouse(spark, raw, as_of, roster).marts().items())
+        keep(True)
+
+
+def guarded_refresh(spark: SparkSession, deliveries: Sequence[Mapping[str, DataFrame]], root: str,
+                    as_of: str = DEFAULT_AS_OF, roster: Iterable[tuple[int, str]] = DEFAULT_ROSTER) -> DataFrame:
+    """Refresh from deliveries in turn, numbered from 1; a defective one leaves the marts as they were.
+
+    Returns every run's test results beside those of the run before, whether it replaced the marts,
+    and how many accounts were readable after it.
+    """
+    for number, raw in enumerate(deliveries, start=1):
+        guarded_run(spark, raw, root, number, as_of, roster)
+    before = F.lag("failures").over(Window.partitionBy("rule").orderBy("run_number"))
+    return _run_history(WarehouseStore(spark, root)).where(F.col("run_number") <= len(deliveries)).select(
+        "run_number", "rule", "failures", before.alias("previous_failures"), "marts_replaced", "accounts_readable")
+
+
+def load_csv_exports(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Load the twelve exports from CSV files into the raw layer and profile every loaded column."""
+    ingest_raw_sources(spark, source_dir, root, "csv")
+    return value_profile(WarehouseStore(spark, root).tables("raw", RAW_TABLES))
+
+
+def quarantine_rejects(spark: SparkSession, raw: Mapping[str, DataFrame], root: str,
+                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store every raw row that staging drops, whole and with its reason; returns their ids and reasons."""
+    store = WarehouseStore(spark, root)
+    store.write("quarantine", [(n, rejected_rows(n, raw[n], as_of)) for n in RAW_TABLES])
+    return reduce(DataFrame.unionByName, (
+        rows.select(F.lit(n).alias("table_name"), F.col(RAW_KEYS[n]).alias("record_id"), "reason")
+        for n, rows in store.tables("quarantine", RAW_TABLES).items()))
+
+
 def export_report_sources(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> DataFrame:
     """Write full extracts of the dashboard tables, one folder each, replacing earlier ones.
 

@@ -28,11 +28,13 @@ def read_source(spark: SparkSession, path: str, schema: T.StructType | None = No
     Parquet files carry their own schema; it must equal the declared one
     (names, order and types), otherwise the scan fails before any downstream
     write.  CSV exports must have the declared columns in their header, in order;
-    an empty field is null, and a value of another type fails the scan.  Without
-    a declared schema, whole numbers are read as long and times without a zone.
+    an empty field is null, and a value of another type fails the scan.  Quoted text
+    may hold line breaks, so one task reads a whole file: export large tables as
+    folders of many files.  Without a declared schema, whole numbers are read as
+    long and times without a zone.
     """
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST")
+        reader = spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST").option("multiLine", True)
         if schema is None:
             found = reader.option("inferSchema", True).csv(path)
             wider = {"int": "long", "timestamp": "timestamp_ntz"}

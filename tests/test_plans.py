@@ -111,7 +111,7 @@ def test_a_stopped_write_and_an_open_reader_survive_a_replacement(spark, scratch
 
 
 def test_sources_with_one_folder_name_have_roots_of_their_own(spark):
-    assert jobs._root(spark, "/a/daily/") == jobs._root(spark, "/a/daily") != jobs._root(spark, "/b/daily")
+    assert jobs.warehouse_root(spark, "/a/daily/") == jobs.warehouse_root(spark, "/a/daily") != jobs.warehouse_root(spark, "/b/daily")
 
 
 def test_each_as_of_has_a_stream_state_of_its_own(spark, data_root, scratch):
