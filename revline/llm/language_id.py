@@ -204,7 +204,8 @@ def train_language_model(docs: DataFrame, sample_docs: int = 1000, sample_words:
         F.pmod("pick", F.lit(1 << 32)) * F.col("n") <= (3 * sample_docs + 100) * (1 << 32))
     ranked = likely.select("lang", "pick").withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy("pick"))).where(F.col("rank") <= sample_docs)
-    chosen = labelled.join(ranked.select("lang", "pick").distinct(), ["lang", "pick"], "left_semi").select("lang", "text")
+    # At most sample_docs keys per language, so they are broadcast and no text is shuffled.
+    chosen = labelled.join(F.broadcast(ranked.select("lang", "pick").distinct()), ["lang", "pick"], "left_semi").select("lang", "text")
 
     def pick_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches):
