@@ -23,6 +23,23 @@ def _zero(name: str) -> F.Column:
     return F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
 
 
+def _account_columns(accounts: DataFrame, **columns: str) -> DataFrame:
+    """One row per account id with the named columns, each read from the given one.
+
+    Grouping tells Spark that the id is unique, so that it leaves the join out of
+    reports that read none of the columns. Of repeated ids the smallest row counts.
+    """
+    row = F.struct(*[F.col(source).alias(name) for name, source in columns.items()])
+    return accounts.groupBy("account_id").agg(F.min(row).alias("row")).select("account_id", "row.*")
+
+
+def _left_join_known(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join in which rows without a key, which match nothing, are not shuffled."""
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema if f.name != key]
+    joined = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    return joined.unionByName(left.where(F.col(key).isNull()).select("*", *empty))
+
+
 def dim_accounts(accounts: DataFrame, opps: DataFrame, contacts: DataFrame) -> DataFrame:
     """Each staged account with its pipeline, revenue, contacts and segment."""
     deals = R.account_deal_stats(opps)
@@ -68,14 +85,11 @@ def fct_opportunities(opps: DataFrame, accounts: DataFrame, calls: DataFrame, tr
                       roles: DataFrame, leads: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each staged deal with account, segment, call stats, topics, committee and lead.
 
-    The four per-deal rollups share the opp_id key and are joined to the
-    deal in turn; a report that reads none of a rollup's columns doesn't
-    compute it.  The accounts join always runs, as only a rollup is known to
-    hold each key once.
+    Account attributes and the four per-deal rollups hold each key once, so a
+    report that reads none of their columns neither computes nor joins them.
     """
-    a = accounts.select(
-        "account_id", F.col("name").alias("account_name"), "industry", "employee_count",
-        F.col("arr").alias("account_arr"), "region")
+    a = _account_columns(accounts, account_name="name", industry="industry", employee_count="employee_count",
+                         account_arr="arr", region="region")
     cs = R.deal_call_stats(calls)
     ti = R.deal_mentions(calls, trackers)
     st = R.deal_stakeholders(roles)
@@ -120,7 +134,7 @@ def fct_calls(calls: DataFrame, opps: DataFrame, accounts: DataFrame, trackers:
     o = opps.select("opp_id", F.col("name").alias("opp_name"), F.col("stage").alias("opp_stage"),
                     F.col("amount").alias("opp_amount"), "forecast_category",
                     F.col("account_id"))
-    a = accounts.select("account_id", F.col("name").alias("account_name"), "industry", "region")
+    a = _account_columns(accounts, account_name="name", industry="industry", region="region")
     topics = R.call_topics(trackers)
     joined = (calls.join(o, "opp_id", "left").join(a, "account_id", "left")
               .join(topics, "call_id", "left"))
@@ -135,16 +149,19 @@ def fct_calls(calls: DataFrame, opps: DataFrame, accounts: DataFrame, trackers:
 
 def fct_funnel(leads: DataFrame, activities: DataFrame, campaigns: DataFrame,
                opps: DataFrame) -> DataFrame:
-    """Each staged lead with engagement, first touch, converted deal outcome and flags."""
+    """Each staged lead with engagement, first touch, converted deal outcome and flags.
+
+    Most leads name no deal; they skip the join with the deals.
+    """
     eng = R.lead_engagement(activities)
     ft = R.first_touch(activities, campaigns)
     o = opps.select(F.col("opp_id").alias("converted_opp_id"), F.col("stage").alias("opp_stage"),
                     F.col("amount").alias("opp_amount"), F.col("is_won").alias("opp_is_won"),
                     F.col("is_closed").alias("opp_is_closed"),
                     F.col("close_date").alias("opp_close_date"),
-                    F.col("created_date").alias("opp_created_date"))
-    joined = (leads.join(eng, "lead_id", "left").join(ft, "lead_id", "left")
-              .join(o, "converted_opp_id", "left"))
+                    F.col("created_date").alias("opp_created_date")).dropDuplicates(["converted_opp_id"])
+    joined = (_left_join_known(leads, o, "converted_opp_id")
+              .join(eng, "lead_id", "left").join(ft, "lead_id", "left"))
     status = F.col("status")
     converted = F.col("converted_opp_id").isNotNull()
     return joined.select(
@@ -170,8 +187,8 @@ def fct_funnel(leads: DataFrame, activities: DataFrame, campaigns: DataFrame,
 def fct_product_usage(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Monthly usage per account with trend, account attributes and engagement tier."""
     monthly = R.usage_trend(R.account_month_usage(events))
-    a = accounts.select("account_id", F.col("name").alias("account_name"), "industry",
-                        F.col("arr").alias("account_arr"), "employee_count")
+    a = _account_columns(accounts, account_name="name", industry="industry", account_arr="arr",
+                         employee_count="employee_count")
     joined = monthly.join(a, "account_id", "left")
     ev = F.col("total_events")
     tier = (F.when((ev >= 100) & (F.col("unique_features_used") >= 5), F.lit("Power User"))

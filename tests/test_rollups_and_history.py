@@ -4,7 +4,11 @@ All names, deals and campaigns below are made up for the tests.
 """
 
 import datetime as dt
+import os
 
+import pytest
+
+from revline import jobs
 from revline.operators import history as H
 from revline.operators import rollups as R
 from test_edge_cases import raw
@@ -86,3 +90,11 @@ def test_campaign_attribution(spark):
     activities = raw(spark, "lead_activities", [dict(activity_id=i, lead_id=a, campaign_id=c, activity_date=t) for i, (a, c, t) in enumerate(touches)])
     assert rows(H.campaign_attribution(campaigns, activities, leads, opps)) == [
         (1, "one", 50, 2, 1, 60.0, 0.2), (2, "two", 0, 1, 1, 30.0, None), (3, "three", None, 0, 0, 0.0, None)]
+
+
+@pytest.mark.parametrize("report, read", [(jobs.deal_summary, {"opportunities"}), (jobs.stage_distribution, {"opportunities"}),
+                                          (jobs.monthly_leads, {"leads"}), (jobs.engagement_vs_conversion, {"leads", "lead_activities"}),
+                                          (jobs.region_deals, {"opportunities", "accounts"})])
+def test_reports_scan_only_the_tables_whose_columns_they_use(spark, data_root, report, read):
+    files = report(spark, os.path.join(data_root, "sf0.001")).inputFiles()
+    assert {os.path.basename(f).split(".")[0] for f in files} == read
