@@ -65,11 +65,12 @@ def _walk(node):
         yield from _walk(children.apply(i))
 
 
-# Jobs that write tables or run streams are planned by the refresh tests instead.
+# Jobs that write tables or run streams are planned by the refresh tests instead; warehouse_root
+# returns a path, not a table.
 WRITERS = {"ingest_raw_sources", "publish_staging", "build_marts", "daily_warehouse_refresh",
            "export_report_sources", "usage_rollup_stream"}
 PLANNED = sorted(n for n, f in vars(jobs).items()
-                 if inspect.isfunction(f) and not n.startswith("_") and n not in WRITERS
+                 if inspect.isfunction(f) and not n.startswith("_") and n not in WRITERS | {"warehouse_root"}
                  and list(inspect.signature(f).parameters)[:2] == ["spark", "source_dir"]
                  and all(p.default is not inspect.Parameter.empty
                          for p in list(inspect.signature(f).parameters.values())[2:]))
