@@ -3,7 +3,8 @@
 The tree has a fixed depth: lines part by their number of words and by their leading words, with every
 number read as 0, and so end in leaves of lines that look alike. In each leaf the word that most
 lines have at a place is kept and a place without such a word becomes a variable field; lines that
-agree with this template closely enough are counted as one. Only DataFrame functions are used.
+agree with this template closely enough are counted as one. The others part into smaller groups with
+templates of their own, so a leaf holds any number of them. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -28,21 +29,48 @@ def _lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
 def line_templates(lines: DataFrame, similarity: float, min_docs: int) -> DataFrame:
     """line_key and template of every line that shares a generalised template with others.
 
-    Only leaves with at least min_docs lines of more than one wording are looked into.
+    Only leaves with at least min_docs lines of more than one wording are looked into. Each wording
+    counts once for the template, however often it is copied. Lines that don't fit their group's
+    template part by the most frequent word that only some of the group have, until every line fits
+    or no group that it could be in has min_docs lines. Each turn makes every group smaller.
     """
     wordings = lines.groupBy("leaf", "line_key").agg(F.count("*").alias("n"))
     varied = materialize(wordings.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
                          .where((F.col("kinds") > 1) & (F.col("n") >= min_docs)).select("leaf"))
-    kinds = materialize(lines.join(varied, "leaf", "left_semi").groupBy("leaf", "line_key")
-                        .agg(F.count("*").alias("n"), F.min("line").alias("line"))
-                        .withColumn("words", F.split("line", " ")))
-    words = kinds.select("leaf", "line_key", "n", F.posexplode("words").alias("at", "word"))
-    common = (words.groupBy("leaf", "at", "word").agg(F.sum("n").alias("n"))
-              .groupBy("leaf", "at").agg(F.max(F.struct("n", "word")).alias("top"), F.sum("n").alias("all"))
-              .where(F.col("top.n") * 2 > F.col("all")).select("leaf", "at", F.col("top.word").alias("word")))
-    agree = words.join(common, ["leaf", "at", "word"]).groupBy("leaf", "line_key").agg(F.count("*").alias("same"))
-    return (kinds.select("leaf", "line_key", F.size("words").alias("size")).join(agree, ["leaf", "line_key"])
-            .where(F.col("same") >= similarity * F.col("size")).select("line_key", F.col("leaf").alias("template")))
+    left = materialize(lines.join(varied, "leaf", "left_semi").groupBy(F.col("leaf").alias("group"), "line_key")
+                       .agg(F.count("*").alias("n"), F.min("line").alias("line")))
+    found = left.select("line_key", F.col("group").alias("template")).where("false")
+    turn = 0
+    while not left.isEmpty():
+        judged = materialize(_judge(left, similarity, min_docs))
+        # A template needs several wordings that fit it; else the group parts as if none did.
+        settled = materialize(judged.where("fits").groupBy("group").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+                              .where((F.col("kinds") > 1) & (F.col("n") >= min_docs)).select("group", F.lit(True).alias("settled")))
+        judged = judged.join(settled, "group", "left")
+        found = found.union(judged.where("settled and fits").select("line_key", F.xxhash64("group", F.lit(turn))))
+        left = materialize(judged.where("(settled and not fits) or (settled is null and part is not null)").select(
+            F.when(F.col("settled"), F.col("group")).otherwise(F.xxhash64("group", "part.at", "part.word")).alias("group"),
+            "line_key", "n", "line"))
+        turn += 1
+    return found
+
+
+def _judge(lines: DataFrame, similarity: float, min_docs: int) -> DataFrame:
+    """Lines of groups with min_docs lines: whether each fits the group's template, and the word it would part by.
+
+    All lines of a group begin with the same word, so the most frequent word tells the group's size.
+    """
+    words = (lines.select("group", "line_key", "n", F.posexplode(F.split("line", " ")).alias("at", "word"))
+             .withColumn("word", F.xxhash64("word")))
+    shared = words.groupBy("group", "at", "word").agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).where("kinds > 1")
+    met = (words.drop("n").join(shared, ["group", "at", "word"]).groupBy("group", "line_key")
+           .agg(F.collect_list(F.struct("kinds", "n", "at", "word")).alias("met"))
+           .withColumn("all", F.array_max("met")).where(F.col("all.n") >= min_docs))
+    same = F.size(F.filter("met", lambda w: w["kinds"] * 2 > F.col("all.kinds")))
+    part = F.array_max(F.filter("met", lambda w: (w["kinds"] < F.col("all.kinds")) & (w["n"] >= min_docs)))
+    size = F.size(F.split("line", " "))
+    return (lines.join(met.select("group", "line_key", same.alias("same"), part.alias("part")), ["group", "line_key"])
+            .withColumn("fits", F.col("same") >= F.least(similarity * size, size - F.lit(1.0))).drop("same"))
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 3, depth: int = 3, similarity: float = 0.8,
@@ -52,7 +80,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 3,
     A line recurs when its template stands in at least min_docs documents. It stays in the one with
     the smallest doc_id, so that of a document copied many times one copy keeps its text. Lines of
     fewer than min_words words, blank ones too, always stay. similarity: share of a line's words that
-    must agree with a template. Null texts stay null; a text may become empty, its row stays. Equal
+    must agree with a template; one word may always differ. Null texts stay null; a text may become empty, its row stays. Equal
     rows with one id are one document; rows without an id count as documents, and keep a recurring
     line only if no row with an id has it.
     """

@@ -229,6 +229,19 @@ def test_lines_with_a_variable_word_share_a_template(spark):
     assert [t for _, (t,) in sorted(by_id(line_dedup.drop_recurring_lines(frame), "text").items())][1:] == [""] * 5
 
 
+def test_a_leaf_holds_several_templates(spark):
+    names = "ada bob cleo dan eve finn".split()
+    written = [f"this report was written by {n} for the daily news" for n in names]
+    printed = [f"this report was printed in {n} on very thin paper" for n in names]
+    other = ["this report was " + prose(i, 7) for i in range(9)]
+    short = [f"all rights reserved {n}" for n in names]
+    copied = ["this report was copied word by word many times over"] * 30
+    lines = written + printed + short + copied + other
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = [t for _, (t,) in sorted(by_id(line_dedup.drop_recurring_lines(frame), "text").items()) if t]
+    assert kept == [written[0], printed[0], short[0], copied[0], *other]
+
+
 def test_mixing_reaches_the_entropy_within_the_repeat_limit(spark):
     rows = [(i, "w " * 20, "big" if i < 2000 else ("mid" if i < 2300 else None), 9) for i in range(2400)] + [(9999, None, "empty", 9)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_pass int")
