@@ -15,26 +15,41 @@ from pyspark.sql import functions as F
 from revline.settings import materialize
 
 
+#: White space of any script, and what tells that an ASCII line has other than single plain spaces.
+_SPACE = r"[\s\x85\p{Z}]"
+_ODD_SPACES = ("  ", "\t", "\r", "\f", "\v")
+
+
 def _lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
-    """Every line of enough words: its document's id and text hash, its place, and hashes of line and leaf."""
+    """Every line but blank ones: its document's id and text hash, its place, and hashes of line and leaf.
+
+    Lines of fewer than min_words words have no leaf and keep their numbers.
+    """
     split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    line = F.col("line")
+    odd = F.octet_length("line") > F.length("line")
+    for space in _ODD_SPACES:
+        odd |= F.contains("line", F.lit(space))
+    spaced = F.trim(F.when(odd, F.regexp_replace(line, _SPACE + "+", " ")).otherwise(line))
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", "[0-9]+", "0")).otherwise(F.col("line"))
-    return (split.withColumn("line", F.trim("line")).withColumn("n_words", spaces + 1).where(F.col("n_words") >= min_words)
+    general = F.col("n_words") >= min_words
+    masked = F.when(general & line.rlike("[0-9]"), F.regexp_replace("line", "[0-9]+", "0")).otherwise(line)
+    return (split.withColumn("line", spaced).where("line <> ''").withColumn("n_words", spaces + 1)
             .withColumn("line", masked)
             .withColumn("line_key", F.xxhash64("line"))
-            .withColumn("leaf", F.xxhash64("n_words", F.substring_index("line", " ", depth))))
+            .withColumn("leaf", F.when(general, F.xxhash64("n_words", F.substring_index("line", " ", depth)))))
 
 
-def line_templates(lines: DataFrame, similarity: float, min_docs: int) -> DataFrame:
+def line_templates(lines: DataFrame, keys: DataFrame, similarity: float, min_docs: int) -> DataFrame:
     """line_key and template of every line that shares a generalised template with others.
 
+    keys: leaf and line_key of the same lines, stored, so that texts are split only for the leaves in question.
     Only leaves with at least min_docs lines of more than one wording are looked into. Each wording
     counts once for the template, however often it is copied. Lines that don't fit their group's
     template part by the most frequent word that only some of the group have, until every line fits
     or no group that it could be in has min_docs lines. Each turn makes every group smaller.
     """
-    wordings = lines.groupBy("leaf", "line_key").agg(F.count("*").alias("n"))
+    wordings = keys.where("leaf is not null").groupBy("leaf", "line_key").agg(F.count("*").alias("n"))
     varied = materialize(wordings.groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
                          .where((F.col("kinds") > 1) & (F.col("n") >= min_docs)).select("leaf"))
     left = materialize(lines.join(varied, "leaf", "left_semi").groupBy(F.col("leaf").alias("group"), "line_key")
@@ -79,7 +94,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 3,
 
     A line recurs when its template stands in at least min_docs documents. It stays in the one with
     the smallest doc_id, so that of a document copied many times one copy keeps its text. Lines of
-    fewer than min_words words, blank ones too, always stay. similarity: share of a line's words that
+    fewer than min_words words, such as any in a script without spaces, recur only word for word.
+    Blank lines always stay. Words stand between white space of any kind and length. similarity: share of a line's words that
     must agree with a template; one word may always differ. Null texts stay null; a text may become empty, its row stays. Equal
     rows with one id are one document; rows without an id count as documents, and keep a recurring
     line only if no row with an id has it.
@@ -87,7 +103,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 3,
     narrow = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     lines = _lines(narrow, depth, min_words)
     keys = materialize(lines.select("doc_id", "text_key", "place", "line_key", "leaf"))
-    templates = line_templates(lines, similarity, min_docs)
+    templates = line_templates(lines, keys, similarity, min_docs)
     placed = materialize(keys.join(templates, "line_key", "left").select(
         "doc_id", "text_key", "place", F.coalesce("template", "line_key").alias("template")))
     recurring = materialize(

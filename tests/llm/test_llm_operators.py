@@ -219,7 +219,7 @@ def test_recurring_lines_go_but_for_one_document(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, place int")
     got = by_id(line_dedup.drop_recurring_lines(frame), "text", "place")
     assert got[0] == rows[0][1:] and got[20] == (None, 0) and got[21] == ("", 0) and got[None] == ("\n", 0)
-    assert all(got[i] == (f"{prose(i, 8)}\nok\n", i) for i in range(1, 8))
+    assert all(got[i] == (f"{prose(i, 8)}\n", i) for i in range(1, 8))
     assert line_dedup.drop_recurring_lines(frame.where("false")).count() == 0
 
 
@@ -229,6 +229,15 @@ def test_lines_with_a_variable_word_share_a_template(spark):
     assert [t for _, (t,) in sorted(by_id(line_dedup.drop_recurring_lines(frame), "text").items())][1:] == [""] * 5
 
 
+def test_short_lines_and_lines_without_plain_spaces_recur(spark):
+    same = ["Of.", "And so", "版权所有，未经许可不得转载。", "สงวนลิขสิทธิ์", "home\tnews\tabout us"]
+    frame = spark.createDataFrame([(i, "\n".join([*same, f"No. {i}", "", " \t"])) for i in range(6)]
+                                  + [(9, "home\u3000news  about\u00a0us\r")], "doc_id long, text string")
+    got = by_id(line_dedup.drop_recurring_lines(frame), "text")
+    assert got.pop(0) == ("\n".join([*same, "No. 0", "", " \t"]),) and got.pop(9) == ("",)
+    assert got == {i: (f"No. {i}\n\n \t",) for i in range(1, 6)}
+
+
 def test_a_leaf_holds_several_templates(spark):
     names = "ada bob cleo dan eve finn".split()
     written = [f"this report was written by {n} for the daily news" for n in names]
