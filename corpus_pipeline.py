@@ -13,8 +13,13 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a clear language. Labels to learn from: docs.lang."""
-    model = language_id.train_language_model(docs)
+    """Drop documents without letters or without a clear language. Labels to learn from: docs.lang.
+
+    Without any label no language can be told, so only documents without letters go.
+    """
+    model = language_id.train_language_model(docs) if "lang" in docs.columns else None
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     told = language_id.identify_languages(docs, model)
     rejected = told.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE))
     return docs.join(materialize(rejected.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)

@@ -23,3 +23,11 @@ def test_no_documents(spark, data_root):
     docs = spark.read.parquet(f"{source}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, source).count() == 0
+
+
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "plain words"), (2, "版权所有"), (3, None), (4, "12 - 34"), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for unlabelled in (docs, docs.selectExpr("*", "cast(null as string) lang")):
+        kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+        assert kept.columns == unlabelled.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
