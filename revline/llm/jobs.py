@@ -87,7 +87,7 @@ def substring_dedup(spark, source_dir) -> DataFrame:
 
 
 def document_scores(spark, source_dir) -> DataFrame:
-    """Bigram score and perplexity of every document, against all others."""
+    """Trigram score and perplexity of every document, against all others."""
     return score_documents(_table(spark, source_dir, "documents"))
 
 

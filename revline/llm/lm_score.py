@@ -47,9 +47,10 @@ class Grams:
         return out
 
 
-def score_documents(docs: DataFrame, order: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_words, log_score (summed over the words) and perplexity of every row's whole text.
 
+    order: words of the longest n-gram, so a word is judged by up to order - 1 words before it.
     A word's score is the count of its n-gram over that of the context, with counts from all other
     documents; if the n-gram is new, it is BACKOFF times the score with one context word less. A word
     that no other document holds counts as seen half a time. Words are runs of ASCII letters, digits

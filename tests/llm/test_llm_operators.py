@@ -183,20 +183,24 @@ def test_benchmark_overlap(spark, docs, texts, none):
     assert decontaminate.benchmark_overlap(docs, bench.where("false")).where("n_hit > 0").count() == 0
 
 
-def test_lm_scores(docs, texts, none):
+@pytest.mark.parametrize("order,given", [(3, {}), (2, {"order": 2})])
+def test_lm_scores(docs, texts, none, order, given):
     words = {i: ALPHANUMERIC.findall(lower(t)) for i, t in texts.items()}
-    grams = {i: Counter(w) + Counter(zip(w, w[1:])) for i, w in words.items()}
+    grams = {i: Counter(tuple(w[k:k + n]) for n in range(1, order + 1) for k in range(len(w) - n + 1)) for i, w in words.items()}
     total = sum(grams.values(), Counter())
     size = sum(map(len, words.values()))
-    got = by_id(lm_score.score_documents(docs), "n_words", "log_score")
+    got = by_id(lm_score.score_documents(docs, **given), "n_words", "log_score")
     for i, own in words.items():
-        left = lambda gram: total[gram] - grams[i][gram]
+        left = lambda gram: total[tuple(gram)] - grams[i][tuple(gram)]
         score = 0.0
-        for before, word in zip([None, *own], own):
-            if before is not None and left((before, word)):
-                score += math.log(left((before, word)) / left(before))
-            else:
-                score += math.log(max(left(word), 0.5) / size) + (math.log(lm_score.BACKOFF) if before and left(before) else 0)
+        for k in range(len(own)):
+            word = math.log(max(left(own[k:k + 1]), 0.5) / size)
+            for n in range(1, min(order - 1, k) + 1):
+                if left(own[k - n:k + 1]):
+                    word = math.log(left(own[k - n:k + 1]) / left(own[k - n:k]))
+                elif left(own[k - n:k]):
+                    word += math.log(lm_score.BACKOFF)
+            score += word
         assert got[i][0] == len(own) and got[i][1] == pytest.approx(score)
     assert lm_score.score_documents(none).count() == 0
 
