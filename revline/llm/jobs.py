@@ -40,20 +40,29 @@ def exact_dedup(spark, source_dir, index_path: str | None = None) -> DataFrame:
 
 
 def formatted_digest(turns: DataFrame) -> DataFrame:
-    """What formatted conversations hold when read back: turn counts, digests and lengths."""
+    """What the training examples of conversations hold when read back: turn counts, digests and lengths.
+
+    Turns are read from a conversation's last example and what follows it, or from the whole transcript
+    if it has no example. example_chars is the length of all its examples, each with its context.
+    """
     formatted = chat_format.format_conversations(turns)
+    whole = F.concat("context", "target", "closing")
     learnt = (chat_format.expand_examples(formatted)
-              .groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("example", "target"))).alias("t"))
-              .select(F.col("conv_id").alias("learnt_id"),
+              .groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("example", "target"))).alias("t"),
+                                      F.max("example").alias("last"), F.max_by(whole, "example").alias("read"),
+                                      F.sum(F.length(whole)).alias("example_chars"))
+              .select(F.col("conv_id").alias("learnt_id"), "last", "read", "example_chars",
                       F.array_join(F.transform("t", lambda x: chat_format.unescape(x["target"])), "").alias("learnt")))
     turn = lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))
-    return (formatted.select("conv_id", "transcript", chat_format.read_turns(F.col("transcript")).alias("turns"))
-            .join(learnt, F.expr("conv_id <=> learnt_id"), "left")
+    after = F.array_join(F.slice("segments", F.coalesce("last", F.lit(-1)) + 2, F.size("segments")), "")
+    return (formatted.join(learnt, F.expr("conv_id <=> learnt_id"), "left")
+            .withColumn("turns", chat_format.read_turns(F.concat(F.coalesce("read", F.lit("")), after)))
             .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
                     F.sha2(F.array_join(F.transform("turns", turn), ""), 256).alias("turns_sha256"),
                     F.coalesce(F.length("learnt"), F.lit(0)).cast("long").alias("loss_chars"),
                     F.sha2(F.coalesce("learnt", F.lit("")), 256).alias("loss_sha256"),
-                    F.length("transcript").cast("long").alias("formatted_chars")))
+                    F.length("transcript").cast("long").alias("formatted_chars"),
+                    F.coalesce("example_chars", F.lit(0)).cast("long").alias("example_chars")))
 
 
 def simhash_groups(spark, source_dir) -> DataFrame:

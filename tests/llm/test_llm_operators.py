@@ -283,5 +283,8 @@ def test_chat_round_trip(spark):
     assert all(transcripts[r.conv_id].startswith(r.context + r.target + r.closing) for r in examples)
     digest = {r.conv_id: r for r in jobs.formatted_digest(turns).collect()}
     assert (digest[1].n_turns, digest[1].loss_chars, digest[2].loss_chars) == (5, len(control), 0)
+    for i, own in got.items():
+        assert digest[i].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
+        assert digest[i].example_chars == sum(len(e.context + e.target + e.closing) for e in examples if e.conv_id == i)
     assert digest[1].loss_sha256 == hashlib.sha256(control.encode()).hexdigest()
     assert chat_format.format_conversations(turns.where("false")).count() == 0
