@@ -38,9 +38,14 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hit = decontaminate.benchmark_overlap(docs, items).where("n_hit > 0").select("doc_id").distinct()
+    """Drop documents that hold ten consecutive words of a benchmark item.
+
+    Items of fewer words, such as "yes", only count against documents that mostly consist of them.
+    """
+    long = F.size(decontaminate.item_words(F.col("text"))) >= 10
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select(F.when(long, "long").otherwise("short").alias("item_id"), "text")
+    hit = decontaminate.benchmark_overlap(docs, items, window_words=10).where(
+        F.array_contains("items", "long") | (F.col("n_hit") * 2 > F.col("n_words"))).select("doc_id").distinct()
     return docs.join(materialize(hit), "doc_id", "left_anti").select(docs.columns)
 
 

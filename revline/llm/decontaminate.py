@@ -32,7 +32,7 @@ _WORD = r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _words(text: Column) -> Column:
+def item_words(text: Column) -> Column:
     lower = F.translate(F.coalesce(text, F.lit("")), _UPPER, _UPPER.lower())
     return F.regexp_extract_all(lower, F.lit(_WORD), F.lit(1))
 
@@ -45,7 +45,7 @@ def _pieces(words: str, length: Column, wanted: str) -> Column:
 
 def item_windows(items: DataFrame, window_words: int, item_id: str = "item_id", text: str = "text") -> DataFrame:
     """item_id, window and its length for every distinct window; a shorter item is one window."""
-    found = items.select(F.col(item_id).alias("item_id"), _words(F.col(text)).alias("w")).where("size(w) > 0")
+    found = items.select(F.col(item_id).alias("item_id"), item_words(F.col(text)).alias("w")).where("size(w) > 0")
     found = found.withColumn("length", F.least(F.size("w"), F.lit(window_words)))
     return found.select("item_id", "length", _pieces("w", F.col("length"), "window")).drop("place").distinct()
 

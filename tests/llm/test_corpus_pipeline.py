@@ -31,3 +31,11 @@ def test_documents_without_language_labels_stay(spark):
     for unlabelled in (docs, docs.selectExpr("*", "cast(null as string) lang")):
         kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
         assert kept.columns == unlabelled.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_short_benchmark_items_drop_only_documents_made_of_them(spark, scratch):
+    passage = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, "Paris"), (2, passage)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, "We went to Paris in spring."), (2, "paris!"), (3, f"{'word ' * 40}{passage}"), (4, "nothing"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()) == [1, 4, 5]
