@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revline.llm import chat_format
+from revline.llm.conversation_repair import repair_conversations, transcript_digests
 from revline.llm.decontaminate import benchmark_overlap
 from revline.llm.exact_dedup import DigestIndex
 from revline.llm.language_id import identify_languages, train_language_model
@@ -16,7 +17,9 @@ from revline.llm.line_dedup import drop_recurring_lines
 from revline.llm.lm_score import score_documents
 from revline.llm.mixing import mix_sources
 from revline.llm.simhash import near_duplicates
+from revline.llm.source_divergence import source_divergence
 from revline.llm.substring_dedup import remove_repeated
+from revline.llm.vector_search import top_matches, whole_numbers
 from revline.settings import ensure_checkpoint_dir
 
 
@@ -109,3 +112,21 @@ def source_mix(spark, source_dir) -> DataFrame:
     """The documents to train on, once for each time they are to be read, by source weight."""
     mixed = mix_sources(_table(spark, source_dir, "documents"))
     return mixed.select("doc_id", "source", "n_chars", "mix_pass", "mix_place")
+
+
+def similar_vectors(spark, source_dir) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth one, components taken as multiples of 1/256."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", whole_numbers("embedding").alias("vector"))
+    return top_matches(vectors, F.col("vec_id") % 50 == 0)
+
+
+def source_wording(spark, source_dir) -> DataFrame:
+    """How each source's wording differs from other sources and from its language."""
+    return source_divergence(_table(spark, source_dir, "documents"))
+
+
+def repaired_digest(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and the repaired text's digest of every conversation."""
+    report, repaired = repair_conversations(turns)
+    found = report.join(transcript_digests(repaired), "conv_id", "left")
+    return found.withColumn("repaired_sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256))).drop("sha256")
