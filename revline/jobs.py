@@ -27,6 +27,7 @@ from revline.operators import usage_reports as UR
 from revline.operators import win_model as WM
 from revline.operators.lead_matching import lead_account_matches as match_leads
 from revline.plans import refresh as P
+from revline.plans.name_index import NameIndex
 from revline.plans.warehouse import Warehouse
 from revline.settings import DEFAULT_AS_OF, DEFAULT_ROSTER
 from revline.sources import RAW_TABLES, RawTables
@@ -367,16 +368,23 @@ def record_labels(spark, source_dir):
     return RS.record_labels(records, ids)
 
 
-def resolve_inputs(spark, source_dir, inputs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Ranked account candidates for a table of (input_id, query) inputs."""
-    marts, staging = _layers(spark, source_dir, as_of)
-    return RS.resolve_accounts(inputs, marts, staging)
+def resolve_inputs(spark, source_dir, inputs: DataFrame, as_of=DEFAULT_AS_OF, root=None) -> DataFrame:
+    """Ranked account candidates for a table of (input_id, query) inputs.
+
+    They are looked up in the name index under the warehouse root, which is brought up to date first if the source
+    files or as_of changed.
+    """
+    index = NameIndex(spark, f"{warehouse_root(spark, source_dir, root)}/names")
+    delivery = f"{as_of} {P.files_stamp(spark, [f'{source_dir}/{n}.parquet' for n in RAW_TABLES])}"
+    if not index.holds(delivery):
+        index.update(*_layers(spark, source_dir, as_of), delivery)
+    return index.resolve(inputs)
 
 
 def outreach_for_inputs(spark, source_dir, inputs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Resolve inputs, then draft the outreach email of each input's best account."""
     w = _wh(spark, source_dir, as_of)
-    ranked = RS.resolve_accounts(inputs, w.marts(), w.staged_tables())
+    ranked = resolve_inputs(spark, source_dir, inputs, as_of)
     drafts = E.draft_emails(E.signals(w.mart("dim_accounts"), w.mart("fct_opportunities"),
                                       w.mart("fct_calls"), w.mart("fct_funnel"),
                                       w.mart("fct_product_usage")))

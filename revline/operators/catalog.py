@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revline.operators.resolve import column_role
+from revline.operators.search_roles import search_role
 
 
 def column_catalog(tables: Mapping[str, DataFrame], layer: str) -> DataFrame:
@@ -21,7 +21,7 @@ def column_catalog(tables: Mapping[str, DataFrame], layer: str) -> DataFrame:
         counts = df.agg(F.count(F.lit(1)).alias("rows"), *(F.count(F.col(c)).alias(f"filled_{i}") for i, c in enumerate(df.columns)))
         columns = [F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).cast("long").alias("position"),
                             F.lit(f.dataType.simpleString()).alias("data_type"),
-                            F.lit(column_role(name, f.name)).cast("string").alias("role"),
+                            F.lit(search_role(name, f.name)).cast("string").alias("role"),
                             F.col("rows").alias("row_count"), F.col(f"filled_{i}").alias("filled_count"))
                    for i, f in enumerate(df.schema.fields)]
         frames.append(counts.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.inline(F.array(*columns))))

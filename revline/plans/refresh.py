@@ -14,6 +14,7 @@ way, and so are the raw rows that staging drops.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -73,6 +74,21 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     raise FileNotFoundError(f"{path} holds no complete table")
 
 
+def files_stamp(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the names, sizes and times of the files at the paths; it changes whenever they are written anew."""
+    found = []
+    for path in paths:
+        fs, at = _folder(spark, path)
+        statuses = [at(path)] if fs.exists(at(path)) else []
+        while statuses:
+            status = fs.getFileStatus(statuses.pop())
+            if status.isDirectory():
+                statuses += [s.getPath() for s in fs.listStatus(status.getPath())]
+            else:
+                found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def default_root(spark: SparkSession) -> str:
     """The warehouse root under the session's configured warehouse folder."""
     return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "revline")
