@@ -23,14 +23,17 @@ from revline.operators import quality as Q
 from revline.operators import resolve as RS
 from revline.operators import funnel_reports as FR
 from revline.operators import rollups as R
+from revline.operators import timelines as TL
 from revline.operators import usage_reports as UR
 from revline.operators import win_model as WM
 from revline.operators.lead_matching import lead_account_matches as match_leads
 from revline.plans import refresh as P
+from revline.plans import summaries as SM
 from revline.plans.name_index import NameIndex
 from revline.plans.warehouse import Warehouse
 from revline.settings import DEFAULT_AS_OF, DEFAULT_ROSTER
 from revline.sources import RAW_TABLES, RawTables
+from revline.streaming import event_tables as ET
 from revline.streaming import usage_stream as S
 
 
@@ -410,6 +413,28 @@ def campaign_attribution(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return H.campaign_attribution(w.stg("campaigns"), w.stg("lead_activities"), w.stg("leads"), w.stg("opportunities"))
 
 
+def call_deal_stages(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each call with the stage that its deal was in at that time."""
+    w = _wh(spark, source_dir, as_of)
+    return TL.call_deal_stages(w.stg("calls"), w.stg("opportunities"), w.stg("stage_history"))
+
+
+def deal_time_to_close(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of deals still open by their age, per account segment, counting open deals too."""
+    return TL.deal_time_to_close(_wh(spark, source_dir, as_of).mart("fct_opportunities"))
+
+
+def duration_percentiles(spark, source_dir, root=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Median and 90th percentile of deal cycles and call lengths per quarter, from monthly summaries."""
+    w = _wh(spark, source_dir, as_of)
+    return SM.duration_percentiles(w.stg("opportunities"), w.stg("calls"), f"{warehouse_root(spark, source_dir, root)}/summaries")
+
+
+def feature_overlap(spark, source_dir, root=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Estimated users that each two product features share, from monthly summaries."""
+    return SM.feature_overlap(_wh(spark, source_dir, as_of).stg("product_events"), f"{warehouse_root(spark, source_dir, root)}/summaries")
+
+
 # ---------------------------------------------------------------- matching and scoring
 
 def lead_account_matches(spark, source_dir, min_similarity=0.8) -> DataFrame:
@@ -530,3 +555,13 @@ def usage_rollup_stream(spark, source_dir, root=None, as_of=DEFAULT_AS_OF):
     """
     stream_root = f"{warehouse_root(spark, source_dir, root)}/streams/usage_rollup"
     return S.run_usage_rollup(spark, source_dir, stream_root, as_of)
+
+
+def product_sessions(spark, source_dir, root=None, as_of=DEFAULT_AS_OF, gap="24 hours") -> DataFrame:
+    """Each user's sessions, from the product-event files read as a stream."""
+    return ET.product_sessions(spark, source_dir, f"{warehouse_root(spark, source_dir, root)}/streams/sessions", as_of, gap)
+
+
+def call_risk_alerts(spark, source_dir, root=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Calls on which risks or objections were raised, from call and tracker files read as streams."""
+    return ET.call_risk_alerts(spark, source_dir, f"{warehouse_root(spark, source_dir, root)}/streams/call_risks", as_of)

@@ -66,20 +66,21 @@ def usage_distincts(events: DataFrame) -> DataFrame:
         count_where(F.col("kind") == "feature").alias("unique_features_used"))
 
 
-def _sink(path: str):
+def write_epochs(path: str):
+    """A sink that writes each batch to a folder of its own, again if the batch is repeated."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
     return write
 
 
-def _latest(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def latest_rows(changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The row of each key from its latest epoch (null keys form their own group)."""
     values = [c for c in changes.columns if c not in keys and c != "epoch"]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
-def _as_of_root(root: str, as_of: str) -> str:
+def as_of_root(root: str, as_of: str) -> str:
     """State and tables of one as_of, as another one lets other events through."""
     return f"{root.rstrip('/')}/as_of_{re.sub('[^0-9A-Za-z]+', '-', as_of)}"
 
@@ -87,14 +88,14 @@ def _as_of_root(root: str, as_of: str) -> str:
 def start_usage_rollup(spark: SparkSession, landing_dir: str, root: str, as_of: str = DEFAULT_AS_OF,
                        available_now: bool = False, files_per_trigger: int = 1000):
     """Start both streaming queries; returns them (callers await or stop them)."""
-    root = _as_of_root(root, as_of)
+    root = as_of_root(root, as_of)
     events = stg_product_events(event_stream(spark, landing_dir, files_per_trigger=files_per_trigger), as_of)
     events = events.withColumn("usage_month", month_start("event_timestamp"))
     started = []
     for name, frame in (("counts", usage_counts(events)), ("distinct", usage_distincts(events))):
         writer = (frame.writeStream.outputMode("update")
                   .option("checkpointLocation", f"{root}/checkpoints/{name}")
-                  .foreachBatch(_sink(f"{root}/tables/{name}")))
+                  .foreachBatch(write_epochs(f"{root}/tables/{name}")))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
         started.append(writer.start())
     return started
@@ -102,10 +103,10 @@ def start_usage_rollup(spark: SparkSession, landing_dir: str, root: str, as_of:
 
 def read_usage_rollup(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The current rollup: one row per (account_id, usage_month)."""
-    root = _as_of_root(root, as_of)
+    root = as_of_root(root, as_of)
     keys = ("account_id", "usage_month")
-    counts = _latest(spark.read.parquet(f"{root}/tables/counts"), keys)
-    distinct = _latest(spark.read.parquet(f"{root}/tables/distinct"), keys)
+    counts = latest_rows(spark.read.parquet(f"{root}/tables/counts"), keys)
+    distinct = latest_rows(spark.read.parquet(f"{root}/tables/distinct"), keys)
     keys = [counts["account_id"].eqNullSafe(distinct["account_id"]),
             counts["usage_month"] == distinct["usage_month"]]
     joined = counts.join(distinct, keys, "inner").select(
