@@ -26,6 +26,8 @@ from revline.settings import materialize
 
 #: Bits of the shingle bitmap, as a power of two: 512 KB.
 BITMAP_BITS = 22
+#: Longer stretches are cut into pieces that overlap by a window, as every shingle carries its piece along.
+PIECE_WORDS = 40
 
 _STRETCHES = "doc_id long, n_words long, stretches array<struct<start: long, words: string>>"
 _WORD = r"([^\x00-\x2F\x3A-\x60\x7B-\x7F]+)"
@@ -72,7 +74,7 @@ def _bitmap(windows: DataFrame, sizes: list[int]) -> np.ndarray:
 
 
 def _stretches(docs: DataFrame, bitmap: np.ndarray, sizes: list[int], window_words: int) -> DataFrame:
-    """Every row's number of words, and the stretches that may hold a window, with enough words around."""
+    """Every row's number of words, and pieces of the stretches that may hold a window, with enough words around."""
     schema = to_arrow_schema(StructType.fromDDL(_STRETCHES))
     shared = docs.sparkSession.sparkContext.broadcast(bitmap.tobytes())
     lower = W.LOWER.tobytes()
@@ -99,7 +101,10 @@ def _stretches(docs: DataFrame, bitmap: np.ndarray, sizes: list[int], window_wor
             begins[cuts], ends[cuts - 1] = inside[cuts], inside[cuts - 1]
             begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
             found: list[list] = [[] for _ in range(batch.num_rows)]
-            for doc, a, b in zip((np.searchsorted(words.first, begins, side="right") - 1).tolist(), begins.tolist(), ends.tolist()):
+            pieces = ((doc, at, min(at + PIECE_WORDS + window_words - 1, b))
+                      for doc, a, b in zip((np.searchsorted(words.first, begins, side="right") - 1).tolist(), begins.tolist(), ends.tolist())
+                      for at in range(a, b, PIECE_WORDS) if at == a or b - at >= window_words)
+            for doc, a, b in pieces:
                 text = b" ".join([words.data[s:e].tobytes() for s, e in zip(words.starts[a:b], words.ends[a:b])])
                 found[doc].append({"start": a - int(words.first[doc]), "words": text.translate(lower).decode()})
             yield pa.RecordBatch.from_arrays(
@@ -134,7 +139,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window_words: int = 10,
     rarest = (parts.join(counts, "shingle", "left").groupBy("item_id", "window", "length")
               .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "shingle", F.col("place").alias("offset"))).alias("least"))
               .where("least.n > 0").select("item_id", "window", "length", "least.shingle", "least.offset"))
-    hits = (shingles.join(rarest, "shingle").withColumn("at", F.col("place") - F.col("offset"))
+    # both sides grow with their tables, and repeated words look small once they are compressed
+    hits = (shingles.join(rarest.hint("merge"), "shingle").withColumn("at", F.col("place") - F.col("offset"))
             .where("at >= 0 and at + length <= size(w)")
             .where(F.array_join(F.slice("w", F.col("at") + 1, F.col("length")), " ") == F.col("window"))
             .select("row", "item_id", (F.col("start") + F.col("at")).alias("first"), (F.col("start") + F.col("at") + F.col("length")).alias("end")))

@@ -26,12 +26,15 @@ class DigestIndex:
 
     path: the index's folder, which must be shared on a cluster; it is created on first use.
     buckets: fixed when the index is created, by default the number of shuffle partitions; choose it so that one bucket of the full index fits a
-    task, as later batches are joined bucket by bucket.
+    task, as later batches are joined bucket by bucket. It is kept beside the index, in <path>.layout, for later sessions.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        layout = f"{path.rstrip('/')}.layout"
+        wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.createDataFrame([(wanted,)], "buckets int").coalesce(1).write.mode("ignore").parquet(layout)
+        self.buckets = buckets = spark.read.parquet(layout).first().buckets
         self.table = f"digest_index_{hashlib.sha256(path.encode()).hexdigest()[:16]}"
         place = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "

@@ -183,6 +183,30 @@ def test_benchmark_overlap(spark, docs, texts, none):
     assert decontaminate.benchmark_overlap(docs, bench.where("false")).where("n_hit > 0").count() == 0
 
 
+def test_benchmark_overlap_of_a_long_text_full_of_matches(spark):
+    item = prose(31, 30)
+    text = " ".join(f"{prose(i, 7)} yes" for i in range(500)) + " " + " ".join([item] * 400)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item), (2, "Yes"), (3, "a b c d e f g h i j k")], "item_id long, text string")
+    words = ALPHANUMERIC.findall(text)
+    windows = {tuple(item.split()[k:k + 10]) for k in range(21)}
+    hit = {k for k, w in enumerate(words) if w == "yes"}
+    for k in range(len(words)):
+        if tuple(words[k:k + 10]) in windows:
+            hit |= set(range(k, k + 10))
+    assert by_id(decontaminate.benchmark_overlap(docs, bench), "n_words", "n_hit", "items") == {1: (len(words), len(hit), ["1", "2"])}
+
+
+def test_digest_index_opened_anew_with_other_partitions(spark, scratch):
+    docs = spark.createDataFrame([(i, prose(i, 5)) for i in range(100)], "doc_id long, text string")
+    index = DigestIndex(spark, f"{scratch}/index", 3)
+    assert index.add(docs).where("kept").count() == 100
+    spark.sql(f"DROP TABLE {index.table}")  # as in a new session; the files stay
+    reopened = DigestIndex(spark, f"{scratch}/index", 5)
+    assert reopened.add(docs.selectExpr("doc_id + 1000 doc_id", "text")).where("kept").count() == 0
+    assert reopened.read().count() == 100
+
+
 @pytest.mark.parametrize("order,given", [(3, {}), (2, {"order": 2})])
 def test_lm_scores(docs, texts, none, order, given):
     words = {i: ALPHANUMERIC.findall(lower(t)) for i, t in texts.items()}
