@@ -23,7 +23,7 @@ _ODD_SPACES = ("  ", "\t", "\r", "\f", "\v")
 def _lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
     """Every line but blank ones: its document's id and text hash, its place, and hashes of line and leaf.
 
-    Lines of fewer than min_words words have no leaf and keep their numbers.
+    Lines of fewer than min_words words, or with numbers in most of them, have no leaf and keep their numbers.
     """
     split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     line = F.col("line")
@@ -32,8 +32,10 @@ def _lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
         odd |= F.contains("line", F.lit(space))
     spaced = F.trim(F.when(odd, F.regexp_replace(line, _SPACE + "+", " ")).otherwise(line))
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    general = F.col("n_words") >= min_words
-    masked = F.when(general & line.rlike("[0-9]"), F.regexp_replace("line", "[0-9]+", "0")).otherwise(line)
+    numbers = line.rlike("[0-9]")
+    in_most = numbers & (F.size(F.regexp_extract_all("line", F.lit("[^ ]*[0-9][^ ]*"), 0)) * 2 > F.col("n_words"))
+    general = (F.col("n_words") >= min_words) & ~in_most
+    masked = F.when(general & numbers, F.regexp_replace("line", "[0-9]+", "0")).otherwise(line)
     return (split.withColumn("line", spaced).where("line <> ''").withColumn("n_words", spaces + 1)
             .withColumn("line", masked)
             .withColumn("line_key", F.xxhash64("line"))
@@ -94,7 +96,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, min_words: int = 3,
 
     A line recurs when its template stands in at least min_docs documents. It stays in the one with
     the smallest doc_id, so that of a document copied many times one copy keeps its text. Lines of
-    fewer than min_words words, such as any in a script without spaces, recur only word for word.
+    fewer than min_words words, such as any in a script without spaces, and rows of numbers recur only word for word.
     Blank lines always stay. Words stand between white space of any kind and length. similarity: share of a line's words that
     must agree with a template; one word may always differ. Null texts stay null; a text may become empty, its row stays. Equal
     rows with one id are one document; rows without an id count as documents, and keep a recurring

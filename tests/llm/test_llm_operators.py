@@ -257,6 +257,13 @@ def test_lines_with_a_variable_word_share_a_template(spark):
     assert [t for _, (t,) in sorted(by_id(line_dedup.drop_recurring_lines(frame), "text").items())][1:] == [""] * 5
 
 
+def test_rows_of_numbers_stay_but_numbered_notes_go(spark):
+    rows = [f"{i} {i * 7} {i * i + 3}\nTotal {i} {i + 1} {i + 2}\nPage {i} of the daily report\nPage {i} of 90" for i in range(8)]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = by_id(line_dedup.drop_recurring_lines(frame), "text")
+    assert got == {i: (text if i == 0 else "\n".join(text.split("\n")[:2]),) for i, text in enumerate(rows)}
+
+
 def test_short_lines_and_lines_without_plain_spaces_recur(spark):
     same = ["Of.", "And so", "版权所有，未经许可不得转载。", "สงวนลิขสิทธิ์", "home\tnews\tabout us"]
     frame = spark.createDataFrame([(i, "\n".join([*same, f"No. {i}", "", " \t"])) for i in range(6)]
