@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revline.operators import catalog as CA
 from revline.operators import context as C
 from revline.operators import deal_reports as DR
+from revline.operators import journeys as J
 from revline.operators import legacy as L
 from revline.operators import history as H
 from revline.operators import outreach as E
@@ -424,6 +425,12 @@ def deal_time_to_close(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return TL.deal_time_to_close(_wh(spark, source_dir, as_of).mart("fct_opportunities"))
 
 
+def deal_journeys(spark, source_dir, as_of=DEFAULT_AS_OF, min_share=0.05) -> DataFrame:
+    """Paths of stages and calls that many closed deals take, among won and lost ones."""
+    w = _wh(spark, source_dir, as_of)
+    return J.deal_journeys(w.stg("opportunities"), w.stg("stage_history"), w.stg("calls"), min_share)
+
+
 def duration_percentiles(spark, source_dir, root=None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Median and 90th percentile of deal cycles and call lengths per quarter, from monthly summaries."""
     w = _wh(spark, source_dir, as_of)
