@@ -26,12 +26,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that recur across documents; every document stays."""
-    return line_dedup.drop_recurring_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut lines that recur across documents; every row stays, also one whose text is null, empty or repeated.
+
+    A column n_chars, if there is one, follows the text.
+    """
+    cut = line_dedup.drop_recurring_lines(docs)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null and empty texts are alike, so one of them stays. Ids tell documents apart: rows that share one stay or go together.
+    """
     groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
     extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(materialize(extra), "doc_id", "left_anti").select(docs.columns)
@@ -40,7 +47,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item.
 
-    Items of fewer words, such as "yes", only count against documents that mostly consist of them.
+    Items of fewer words, such as "yes", only count against documents that mostly consist of them. Null and empty texts stay.
     """
     long = F.size(decontaminate.item_words(F.col("text"))) >= 10
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select(F.when(long, "long").otherwise("short").alias("item_id"), "text")
@@ -50,7 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources reach their weights."""
+    """Repeat or leave out documents so that the sources reach their weights; a null source is one of them."""
     return mixing.mix_sources(docs)
 
 
