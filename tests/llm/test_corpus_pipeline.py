@@ -39,3 +39,10 @@ def test_short_benchmark_items_drop_only_documents_made_of_them(spark, scratch):
     rows = [(1, "We went to Paris in spring."), (2, "paris!"), (3, f"{'word ' * 40}{passage}"), (4, "nothing"), (5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, scratch).collect()) == [1, 4, 5]
+
+
+def test_documents_without_a_length_column(spark):
+    rows = [(i, f"Text {i} is about nothing.\nPage {i} of the daily report", "en", "web") for i in range(6)] + [(6, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    cut = corpus_pipeline.drop_recurring_lines(spark, docs, "")
+    assert cut.columns == docs.columns and cut.count() == 7
