@@ -32,14 +32,14 @@ def _lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
         odd |= F.contains("line", F.lit(space))
     spaced = F.trim(F.when(odd, F.regexp_replace(line, _SPACE + "+", " ")).otherwise(line))
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    numbers = line.rlike("[0-9]")
-    in_most = numbers & (F.size(F.regexp_extract_all("line", F.lit("[^ ]*[0-9][^ ]*"), 0)) * 2 > F.col("n_words"))
-    general = (F.col("n_words") >= min_words) & ~in_most
-    masked = F.when(general & numbers, F.regexp_replace("line", "[0-9]+", "0")).otherwise(line)
-    return (split.withColumn("line", spaced).where("line <> ''").withColumn("n_words", spaces + 1)
+    # each match runs to the end of a word, so it is the number of words with a digit
+    numbered = F.when(line.rlike("[0-9]"), F.regexp_count("line", F.lit("[0-9][^ ]*"))).otherwise(0)
+    masked = F.when(F.col("general") & (F.col("numbered") > 0), F.regexp_replace("line", "[0-9]+", "0")).otherwise(line)
+    return (split.withColumn("line", spaced).where("line <> ''").withColumn("n_words", spaces + 1).withColumn("numbered", numbered)
+            .withColumn("general", (F.col("n_words") >= min_words) & (F.col("numbered") * 2 <= F.col("n_words")))
             .withColumn("line", masked)
             .withColumn("line_key", F.xxhash64("line"))
-            .withColumn("leaf", F.when(general, F.xxhash64("n_words", F.substring_index("line", " ", depth)))))
+            .withColumn("leaf", F.when(F.col("general"), F.xxhash64("n_words", F.substring_index("line", " ", depth)))))
 
 
 def line_templates(lines: DataFrame, keys: DataFrame, similarity: float, min_docs: int) -> DataFrame:
