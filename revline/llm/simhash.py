@@ -1,15 +1,16 @@
 """Near-duplicate groups by SimHash fingerprints and a Gray-order hierarchical index.
 
-Two fingerprints that differ in at most d bits agree in one of d + 1 blocks of bits, so each distinct
-fingerprint is dealt out once per block, to the task of that block's value. There the fingerprints
-are sorted by Gray rank, which puts those that share many bits side by side. Upper nodes cover runs
-of neighbours and hold the bits that all of a run share. Pairs of nodes are compared from the top; a
-pair whose shared bits differ in more than d places is dropped with all that lies below it.
+Two fingerprints that differ in at most d bits agree in two of d + 2 blocks of bits, so each distinct
+fingerprint is dealt out once per two blocks, to the task of their value. There the fingerprints are
+sorted by that value and by Gray rank, which puts those that share many bits side by side. Upper nodes
+cover runs of neighbours and hold the bits that all of a run share. Pairs of nodes are compared from
+the top; a pair whose shared bits differ in more than d places is dropped with all that lies below it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -69,10 +70,8 @@ def gray_rank(values: np.ndarray) -> np.ndarray:
 class GrayIndex:
     """Groups of fingerprints that link at max_bits or fewer differing bits and agree in the bits of block."""
 
-    def __init__(self, prints: np.ndarray, max_bits: int, block: int, turn: int):
-        """turn: bits to rotate by, so that the block's bits lead the order."""
-        turned = (prints << np.uint64(turn)) | (prints >> np.uint64((64 - turn) % 64)) if turn else prints
-        self.order = np.argsort(gray_rank(turned), kind="stable")
+    def __init__(self, prints: np.ndarray, max_bits: int, block: int):
+        self.order = np.lexsort((gray_rank(prints), prints & np.uint64(block)))
         leaves = prints[self.order]
         self.max_bits, self.block = max_bits, np.uint64(block)
         #: By level, from the leaves up: bits set in all of a node's entries, and bits set in any.
@@ -103,6 +102,8 @@ class GrayIndex:
                 & ((group[a] != group[b]) | (group[a] < 0)))
 
     def _unite(self, a: np.ndarray, b: np.ndarray) -> None:
+        if not len(a):
+            return
         while len(a):
             x, y = self.parent[a], self.parent[b]
             np.minimum.at(self.parent, np.maximum(x, y), np.minimum(x, y))
@@ -135,10 +136,11 @@ class GrayIndex:
         return self.order[grouped], self.order[self.parent[grouped]]
 
 
-def blocks(max_bits: int) -> list[tuple[int, int]]:
-    """Lowest bit and width of max_bits + 1 blocks that make up 64 bits."""
-    cuts = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
-    return [(low, high - low) for low, high in zip(cuts, cuts[1:])]
+def block_masks(max_bits: int) -> list[int]:
+    """The bits of each two of max_bits + 2 blocks that make up 64 bits."""
+    cuts = [64 * i // (max_bits + 2) for i in range(max_bits + 3)]
+    blocks = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
+    return [a | b for a, b in combinations(blocks, 2)]
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
@@ -153,25 +155,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     """
     prints = materialize(fingerprints(docs, shingle_words, doc_id, text))
     entries = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    parts = blocks(max_bits)
-    dealt = entries.where("first_id is not null").select(
-        "fingerprint", "first_id", F.explode(F.array(*[
-            F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("fingerprint", low).bitwiseAND((1 << width) - 1).alias("value"))
-            for i, (low, width) in enumerate(parts)])).alias("part"))
+    masks = block_masks(max_bits)
+    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    dealt = entries.where("first_id is not null").select("fingerprint", "first_id", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("block"), F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")).alias("value"))
+        for i, mask in enumerate(signed)])).alias("part"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        for i, (low, width) in enumerate(parts if rows else []):
+        for i, mask in enumerate(masks if rows else []):
             own = rows.filter(pa.compute.equal(rows.column("block"), i))
             if own.num_rows > 1:
                 ids = own.column("first_id").to_numpy()
-                index = GrayIndex(own.column("fingerprint").to_numpy().view(np.uint64), max_bits,
-                                  ((1 << width) - 1) << low, 64 - low - width)
-                a, b = index.links()
+                a, b = GrayIndex(own.column("fingerprint").to_numpy().view(np.uint64), max_bits, mask).links()
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
 
     edges = (dealt.select("fingerprint", "first_id", "part.block", "part.value").repartition("block", "value")
-             .mapInArrow(run, "a long, b long"))
+             .select("fingerprint", "first_id", "block").mapInArrow(run, "a long, b long"))
     found = components(edges)
     groups = entries.join(found, F.col("first_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "first_id").alias("component_id"))
