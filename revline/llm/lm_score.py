@@ -67,11 +67,12 @@ def score_documents(docs: DataFrame, order: int = 3, doc_id: str = "doc_id", tex
             counts = grams.elsewhere(totals)
             score = np.log(np.maximum(counts[0], 0.5) / size)
             for n in range(1, order):
+                back = np.zeros(len(score))
+                back[grams.ends[n]] = np.log(BACKOFF)
                 context = np.concatenate([[0], counts[n - 1]])[:-1]
                 context[grams.words.first[:-1][grams.words.counts > 0]] = 0
                 seen = counts[n] > 0
-                score = np.where(seen, np.log(np.maximum(counts[n], 1) / np.maximum(context, 1)),
-                                 score + np.log(BACKOFF) * (context > 0))
+                score = np.where(seen, np.log(np.maximum(counts[n], 1) / np.maximum(context, 1)), score + back)
             summed = np.concatenate([[0.0], np.cumsum(score)])
             first = grams.words.first
             sums, n_words = summed[first[1:]] - summed[first[:-1]], grams.words.counts
