@@ -48,18 +48,20 @@ def formatted_digest(turns: DataFrame) -> DataFrame:
     Turns are read from a conversation's last example and what follows it, or from the whole transcript
     if it has no example. example_chars is the length of all its examples, each with its context.
     """
-    formatted = chat_format.format_conversations(turns)
-    whole = F.concat("context", "target", "closing")
-    learnt = (chat_format.expand_examples(formatted)
+    written = chat_format.write_turns(turns)
+    size = F.col("context_chars") + F.length("target") + F.length("closing")
+    learnt = (chat_format.expand_examples(written)
               .groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("example", "target"))).alias("t"),
-                                      F.max("example").alias("last"), F.max_by(whole, "example").alias("read"),
-                                      F.sum(F.length(whole)).alias("example_chars"))
-              .select(F.col("conv_id").alias("learnt_id"), "last", "read", "example_chars",
+                                      F.max_by(F.struct("context_chars", "target", "closing"), "example").alias("last"),
+                                      F.sum(size).alias("example_chars"))
+              .select(F.col("conv_id").alias("learnt_id"), "last.*", "example_chars",
                       F.array_join(F.transform("t", lambda x: chat_format.unescape(x["target"])), "").alias("learnt")))
+    last = F.coalesce(F.concat(chat_format.context(), "target", "closing"), F.lit(""))
+    after = F.substring("transcript", F.length("last") + 1, F.length("transcript"))
     turn = lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))
-    after = F.array_join(F.slice("segments", F.coalesce("last", F.lit(-1)) + 2, F.size("segments")), "")
-    return (formatted.join(learnt, F.expr("conv_id <=> learnt_id"), "left")
-            .withColumn("turns", chat_format.read_turns(F.concat(F.coalesce("read", F.lit("")), after)))
+    return (chat_format.join_turns(written).join(learnt, F.expr("conv_id <=> learnt_id"), "left")
+            .withColumn("last", last)
+            .withColumn("turns", chat_format.read_turns(F.concat("last", after)))
             .select("conv_id", F.size("turns").cast("long").alias("n_turns"),
                     F.sha2(F.array_join(F.transform("turns", turn), ""), 256).alias("turns_sha256"),
                     F.coalesce(F.length("learnt"), F.lit(0)).cast("long").alias("loss_chars"),

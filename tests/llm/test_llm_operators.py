@@ -134,7 +134,7 @@ def test_gray_index_finds_the_groups_of_all_pairs():
     seeds = draw.integers(0, 1 << 63, 60, dtype=np.uint64)
     flips = np.uint64(1) << draw.integers(0, 64, (4, 900), dtype=np.uint64)
     prints = np.unique(np.repeat(seeds, 15) ^ np.bitwise_xor.reduce(flips, axis=0))
-    a, b = simhash.GrayIndex(prints, 4, 0, 13).links()
+    a, b = simhash.GrayIndex(prints, 4, 0).links()
     own = np.arange(len(prints))
     own[a] = b
     near = np.bitwise_count(prints[:, None] ^ prints[None]) <= 4
@@ -144,6 +144,13 @@ def test_gray_index_finds_the_groups_of_all_pairs():
     assert len(set(zip(own.tolist(), label.tolist()))) == len(set(own.tolist())) == len(set(label.tolist()))
 
 
+def test_near_fingerprints_agree_in_two_blocks():
+    draw = random.Random(4)
+    for _ in range(500):
+        flips = sum(1 << bit for bit in draw.sample(range(64), 4))
+        assert any(flips & mask == 0 for mask in simhash.block_masks(4))
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50, 90)] + [(200, i) for i in range(100, 150)] + [(5, 5), (None, 1)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -222,7 +229,7 @@ def test_lm_scores(docs, texts, none, order, given):
             for n in range(1, min(order - 1, k) + 1):
                 if left(own[k - n:k + 1]):
                     word = math.log(left(own[k - n:k + 1]) / left(own[k - n:k]))
-                elif left(own[k - n:k]):
+                else:
                     word += math.log(lm_score.BACKOFF)
             score += word
         assert got[i][0] == len(own) and got[i][1] == pytest.approx(score)
@@ -304,12 +311,13 @@ def test_chat_round_trip(spark):
     rows = [(1, 0, "system", None), (1, 1, "user", control), (1, 2, "assistant", control), (1, 3, "assistant", ""), (1, 4, "user", "end"),
             (2, 0, None, "no reply"), (2, 0, "a\nb\\", "tie"), (None, None, "assistant", "é\n"), (None, None, "assistant", "é\n")]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").withColumn("segments", F.lit(1))
-    formatted = chat_format.format_conversations(turns)
+    written = chat_format.write_turns(turns)
+    formatted = chat_format.join_turns(written)
     back = formatted.select("conv_id", chat_format.read_turns(F.col("transcript")).alias("t"))
     got = {r.conv_id: [tuple(t) for t in r.t] for r in back.collect()}
     assert got == {1: [(r[2], r[3] or "") for r in rows[:5]], 2: [("", "no reply"), ("a\nb\\", "tie")], None: [("assistant", "é\n")] * 2}
     transcripts = {r.conv_id: r.transcript for r in formatted.collect()}
-    examples = chat_format.expand_examples(formatted).withColumn("reply", chat_format.unescape(F.col("target"))).collect()
+    examples = chat_format.write_examples(written).withColumn("reply", chat_format.unescape(F.col("target"))).collect()
     assert sorted((r.conv_id or 0, r.example, r.reply) for r in examples) == [(0, 0, "é\n"), (0, 1, "é\n"), (1, 2, control), (1, 3, "")]
     assert all(transcripts[r.conv_id].startswith(r.context + r.target + r.closing) for r in examples)
     digest = {r.conv_id: r for r in jobs.formatted_digest(turns).collect()}
@@ -318,4 +326,15 @@ def test_chat_round_trip(spark):
         assert digest[i].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in own).encode()).hexdigest()
         assert digest[i].example_chars == sum(len(e.context + e.target + e.closing) for e in examples if e.conv_id == i)
     assert digest[1].loss_sha256 == hashlib.sha256(control.encode()).hexdigest()
-    assert chat_format.format_conversations(turns.where("false")).count() == 0
+    assert jobs.formatted_digest(turns.where("false")).count() == 0
+
+
+def test_a_long_conversation_is_read_back_whole(spark):
+    """The turns are made up."""
+    size = 4000
+    turns = spark.range(size).selectExpr("5L conv_id", "id turn", "if(id % 2 = 0, 'user', 'assistant') role", "repeat(concat('é<|', id, ' '), 100) text")
+    texts = [f"é<|{i} " * 100 for i in range(size)]
+    got = jobs.formatted_digest(turns).first()
+    assert got.n_turns == size and got.loss_sha256 == hashlib.sha256("".join(texts[1::2]).encode()).hexdigest()
+    whole = "".join(f"{('user', 'assistant')[i % 2]}\n{t}\n" for i, t in enumerate(texts))
+    assert got.turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
