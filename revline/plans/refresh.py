@@ -64,6 +64,12 @@ def replace_table(df: DataFrame, path: str) -> None:
     publish_version(df.sparkSession, write_version(df, path))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds. Only for folders that the caller wrote itself in the same run."""
+    fs, at = _folder(spark, path)
+    fs.delete(at(path), True)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The latest complete version of the table at ``path``."""
     fs, at = _folder(spark, path)
@@ -155,7 +161,7 @@ def staged_from_store(store: WarehouseStore) -> dict[str, DataFrame]:
     return {n: store.read("staging", f"stg_{n}") for n in RAW_TABLES}
 
 
-class _StagedWarehouse(Warehouse):
+class StagedWarehouse(Warehouse):
     """A warehouse whose staged tables are already stored."""
 
     def __init__(self, spark, staged: Mapping[str, DataFrame], as_of, roster):
@@ -173,7 +179,7 @@ def stored_warehouse(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     refresh used; they only matter for tables not stored.
     """
     store = WarehouseStore(spark, root)
-    wh = _StagedWarehouse(spark, staged_from_store(store), as_of, roster)
+    wh = StagedWarehouse(spark, staged_from_store(store), as_of, roster)
     wh.raw = store.tables("raw", RAW_TABLES)
     wh._marts.update(store.tables("marts", MART_NAMES))
     return wh
@@ -191,7 +197,7 @@ def build_marts(spark: SparkSession, raw: Mapping[str, DataFrame], staged: Mappi
     store = WarehouseStore(spark, root)
     store.write("quality", [("latest", Q.quality_report(raw))])
     Q.enforce(store.read("quality", "latest"))
-    wh = _StagedWarehouse(spark, staged, as_of, roster)
+    wh = StagedWarehouse(spark, staged, as_of, roster)
     return _counts(spark, store.write("marts", [(n, wh.mart(n)) for n in MART_NAMES]))
 
 
