@@ -70,13 +70,23 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     fs.delete(at(path), True)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The latest complete version of the table at ``path``."""
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all versions of the table at ``path``, complete or not, the latest first."""
     fs, at = _folder(spark, path)
     names = [s.getPath().getName() for s in fs.listStatus(at(path))] if fs.exists(at(path)) else []
-    for name in sorted((n for n in names if n.startswith(_VERSION)), reverse=True):
-        if fs.exists(at(f"{path}/{name}/{_READY}")):
-            return spark.read.parquet(f"{path}/{name}")
+    return [f"{path}/{name}" for name in sorted((n for n in names if n.startswith(_VERSION)), reverse=True)]
+
+
+def _is_ready(spark: SparkSession, version: str) -> bool:
+    fs, at = _folder(spark, version)
+    return fs.exists(at(f"{version}/{_READY}"))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of the table at ``path``."""
+    for version in _versions(spark, path):
+        if _is_ready(spark, version):
+            return spark.read.parquet(version)
     raise FileNotFoundError(f"{path} holds no complete table")
 
 
@@ -106,18 +116,40 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def write(self, layer: str, tables: Iterable[tuple[str, DataFrame]]) -> list[tuple[str, int]]:
         """Replace tables together, once all are written; returns the rows of each."""
-        written = [(name, write_version(df, self.path(layer, name))) for name, df in tables]
+        written = [(name, self.add_version(layer, name, df)) for name, df in tables]
         counts = [(name, self.spark.read.parquet(version).count()) for name, version in written]
         for _, version in written:
             publish_version(self.spark, version)
         return counts
 
+    def add_version(self, layer: str, name: str, df: DataFrame) -> str:
+        """Write a version of a table that readers don't see before it is published."""
+        version = write_version(df, self.path(layer, name))
+        self._made.add(version)
+        return version
+
+    def superseded(self, layer: str, name: str) -> list[str]:
+        """Folders of a table's versions that are older than the one that readers take."""
+        versions = _versions(self.spark, self.path(layer, name))
+        current = next((i for i, v in enumerate(versions) if _is_ready(self.spark, v)), len(versions))
+        return versions[current + 1:]
+
+    def remove_superseded(self, layer: str, name: str) -> None:
+        """Remove a table's older versions, if this object wrote them."""
+        for version in self._made.intersection(self.superseded(layer, name)):
+            remove_folder(self.spark, version)
+            self._made.remove(version)
+
+    def holds(self, layer: str, name: str) -> bool:
+        return any(_is_ready(self.spark, v) for v in _versions(self.spark, self.path(layer, name)))
+
     def read(self, layer: str, name: str) -> DataFrame:
         return read_table(self.spark, self.path(layer, name))
 

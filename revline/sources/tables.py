@@ -21,6 +21,12 @@ def _same_shape(actual: T.StructType, declared: T.StructType) -> bool:
     return all(a.dataType == d.dataType for a, d in zip(actual.fields, declared.fields))
 
 
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether quoted text in CSV files may hold line breaks: some line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_source(spark: SparkSession, path: str, schema: T.StructType | None = None,
                 fmt: str = "parquet") -> DataFrame:
     """Scan one source export.
@@ -28,13 +34,14 @@ def read_source(spark: SparkSession, path: str, schema: T.StructType | None = No
     Parquet files carry their own schema; it must equal the declared one
     (names, order and types), otherwise the scan fails before any downstream
     write.  CSV exports must have the declared columns in their header, in order;
-    an empty field is null, and a value of another type fails the scan.  Quoted text
-    may hold line breaks, so one task reads a whole file: export large tables as
-    folders of many files.  Without a declared schema, whole numbers are read as
+    an empty field is null, and a value of another type fails the scan.  Files are split
+    over tasks unless quoted text holds line breaks; then one task reads a whole file,
+    so export such tables as folders of many files.  Without a declared schema, whole numbers are read as
     long and times without a zone.
     """
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST").option("multiLine", True)
+        reader = spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST")
+        reader = reader.option("multiLine", has_broken_lines(spark, path))
         if schema is None:
             found = reader.option("inferSchema", True).csv(path)
             wider = {"int": "long", "timestamp": "timestamp_ntz"}
