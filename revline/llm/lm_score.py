@@ -1,53 +1,74 @@
 """Language-model scores of documents by stupid backoff over the corpus's own n-gram counts.
 
-Every slice of documents counts its distinct n-grams; the counts are dealt out by hash, summed over
-the corpus and joined back to the slices, where each document's n-grams are scored and summed.
+Every slice of documents counts its distinct n-grams. The counts are summed over the corpus in tables
+partitioned by the n-gram's hash and joined back, and each document's n-grams are scored and summed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revline.llm import words as W
-from revline.llm.slices import ask, each_slice, store_slices
+from revline.llm.slices import ROWS, Answers, ask, each_slice, key_rows, store_slices, with_answers
+from revline.settings import materialize
 
 #: Factor for each step back to a shorter context.
 BACKOFF = 0.4
 
 
 class Grams:
-    """The n-grams of a slice that end at each word, by order, inside its document."""
+    """The n-grams of a slice that end at each word, by order, inside its document. Orders count from 0, for single words."""
 
     def __init__(self, texts: pa.Array, order: int):
         self.words = W.split(texts, W.ALPHANUMERIC)
-        hashes, docs = self.words.hashes(lower=True), self.words.docs()
-        place = np.arange(len(hashes)) - self.words.first[docs] if len(hashes) else docs
+        hashes, self.docs = self.words.hashes(lower=True), self.words.docs()
+        place = np.arange(len(hashes)) - self.words.first[self.docs] if len(hashes) else self.docs
         #: By order: the last words that an n-gram can end at, and its key.
         self.ends = [np.flatnonzero(place >= n) for n in range(order)]
         self.keys = [W.mix(W.windows(hashes, n + 1)[end - n] + np.uint64(n)) for n, end in enumerate(self.ends)]
-        self.distinct, self.which = np.unique(np.concatenate(self.keys), return_inverse=True)
-        self.docs = docs
-
-    def counts(self) -> tuple[np.ndarray, np.ndarray]:
-        return self.distinct, np.bincount(self.which, minlength=len(self.distinct))
-
-    def elsewhere(self, totals: np.ndarray) -> list[np.ndarray]:
-        """By order, for each word: how often the n-gram that ends there stands in other documents."""
-        docs = np.concatenate([self.docs[end] for end in self.ends])
-        _, pair, own = np.unique(self.which * np.int64(len(self.words.first)) + docs, return_inverse=True, return_counts=True)
-        left = np.split(totals[self.which] - own[pair], np.cumsum([len(e) for e in self.ends])[:-1])
-        out = []
-        for end, count in zip(self.ends, left):
-            out.append(np.zeros(len(self.docs), np.int64))
-            out[-1][end] = count
+
+    def counts(self, n: int, shorter: Answers | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct n-grams and how often each stands in the slice; shorter: leave out those that can't stand in another slice.
+
+        No other slice holds an n-gram unless one holds both of the shorter ones that make it up.
+        """
+        keys = self.keys[n]
+        if shorter:
+            shared = np.zeros(len(self.docs), bool)
+            shared[self.ends[n - 1]] = shorter.has(self.keys[n - 1])
+            keys = keys[shared[self.ends[n]] & shared[self.ends[n] - 1]]
+        return np.unique(keys, return_counts=True)
+
+    def elsewhere(self, n: int, told: Answers) -> np.ndarray:
+        """For each word, how often the n-gram that ends there stands in other documents."""
+        distinct, which, own = np.unique(self.keys[n], return_inverse=True, return_counts=True)
+        _, pair, in_document = np.unique(which * np.int64(len(self.words.first)) + self.docs[self.ends[n]], return_inverse=True, return_counts=True)
+        out = np.zeros(len(self.docs), np.int64)
+        out[self.ends[n]] = told.of(distinct, own)[which] - in_document[pair]
         return out
 
 
-def score_documents(docs: DataFrame, order: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def count_grams(slices: DataFrame, order: int) -> DataFrame:
+    """For each slice, the corpus's counts of its n-grams that other slices hold too. Each order asks only for what the one before leaves open."""
+
+    def short(number: int, ids: pa.Array, texts: pa.Array) -> pa.Table:
+        grams = Grams(texts, min(order, 2))
+        return pa.concat_tables([key_rows(number, *grams.counts(n)) for n in range(min(order, 2))])
+
+    told = [materialize(ask(each_slice(slices, short, ROWS), F.sum))]
+    for n in range(2, order):
+        longer = lambda number, ids, texts, shorter, n=n: key_rows(number, *Grams(texts, n + 1).counts(n, shorter))
+        told.append(materialize(ask(with_answers(slices, told[-1], longer, ROWS), F.sum)))
+    return reduce(DataFrame.union, told)
+
+
+def score_documents(docs: DataFrame, order: int = 3,
+                    doc_id: str = "doc_id", text: str = "text", slice_bytes: int = W.SLICE_BYTES) -> DataFrame:
     """doc_id, n_words, log_score (summed over the words) and perplexity of every row's whole text.
 
     order: words of the longest n-gram, so a word is judged by up to order - 1 words before it.
@@ -55,39 +76,30 @@ def score_documents(docs: DataFrame, order: int = 3, doc_id: str = "doc_id", tex
     documents; if the n-gram is new, it is BACKOFF times the score with one context word less. A word
     that no other document holds counts as seen half a time. Words are runs of ASCII letters, digits
     and non-ASCII characters in lower case. Texts without words score 0 and have no perplexity.
-    Repeated rows are documents of their own and so make each other likely.
+    Repeated rows are documents of their own and so make each other likely. slice_bytes: text worked on at once.
     """
-    slices = store_slices(docs, doc_id, text)
-    asked = ask(slices, "totals", lambda ids, texts: Grams(texts, order).counts(), np.add)
+    slices = store_slices(docs, doc_id, text, slice_bytes)
     size = max(1, word_total(slices))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, ids, texts, totals in each_slice(batches, ("totals",)):
-            grams = Grams(texts, order)
-            counts = grams.elsewhere(totals)
-            score = np.log(np.maximum(counts[0], 0.5) / size)
-            for n in range(1, order):
-                back = np.zeros(len(score))
-                back[grams.ends[n]] = np.log(BACKOFF)
-                context = np.concatenate([[0], counts[n - 1]])[:-1]
-                context[grams.words.first[:-1][grams.words.counts > 0]] = 0
-                seen = counts[n] > 0
-                score = np.where(seen, np.log(np.maximum(counts[n], 1) / np.maximum(context, 1)), score + back)
-            summed = np.concatenate([[0.0], np.cumsum(score)])
-            first = grams.words.first
-            sums, n_words = summed[first[1:]] - summed[first[:-1]], grams.words.counts
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(n_words), pa.array(sums), pa.array(np.exp(-sums / np.maximum(n_words, 1)), mask=n_words == 0)],
-                ["doc_id", "n_words", "log_score", "perplexity"])
-
-    return asked.mapInArrow(run, "doc_id long, n_words long, log_score double, perplexity double")
+    def score(number: int, ids: pa.Array, texts: pa.Array, told: Answers) -> pa.Table:
+        grams = Grams(texts, order)
+        context = grams.elsewhere(0, told)
+        scores = np.log(np.maximum(context, 0.5) / size)
+        for n in range(1, order):
+            counts, back = grams.elsewhere(n, told), np.zeros(len(scores))
+            back[grams.ends[n]] = np.log(BACKOFF)
+            before = np.concatenate([[0], context])[:-1]
+            scores = np.where(counts > 0, np.log(np.maximum(counts, 1) / np.maximum(before, 1)), scores + back)
+            context = counts
+        summed, first = np.concatenate([[0.0], np.cumsum(scores)]), grams.words.first
+        sums, n_words = summed[first[1:]] - summed[first[:-1]], grams.words.counts
+        return pa.table([ids, pa.array(n_words), pa.array(sums), pa.array(np.exp(-sums / np.maximum(n_words, 1)), mask=n_words == 0)],
+                        names=["doc_id", "n_words", "log_score", "perplexity"])
+
+    return with_answers(slices, count_grams(slices, order), score, "doc_id long, n_words long, log_score double, perplexity double")
 
 
 def word_total(slices: DataFrame) -> int:
     """Words of all stored slices."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, texts in each_slice(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([len(W.split(texts, W.ALPHANUMERIC).starts)])], ["n"])
-
-    return slices.mapInArrow(run, "n long").groupBy().sum("n").first()[0] or 0
+    count = lambda number, ids, texts: pa.table({"n": [len(W.split(texts, W.ALPHANUMERIC).starts)]})
+    return each_slice(slices, count, "n long").groupBy().sum("n").first()[0] or 0

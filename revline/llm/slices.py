@@ -1,9 +1,9 @@
 """Questions that slices of a corpus ask about the whole corpus.
 
-Documents are stored once in slices of bounded size. A slice asks about its distinct keys, such as
-word windows; the keys are dealt out by value, combined over all slices, and the answers go back to
-the slices that asked. A key that stands in every document crosses the network once per slice, and
-texts never do, as the stored slices are bucketed by their number.
+Documents are stored once in slices of bounded size. A slice gives one row for each of its distinct
+keys, such as word windows. The rows are grouped by key over all slices and joined back, and the
+answers meet the slices that asked. Only keys that stand in several slices have an answer; a slice
+knows all about the others itself. Texts aren't shuffled, as the stored slices are bucketed by their number.
 """
 
 from __future__ import annotations
@@ -14,34 +14,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revline.llm import words as W
 from revline.settings import ensure_checkpoint_dir
 
-_PACKED = "least long, kind string, packed binary"
+#: What a slice asks, and what it is told.
+ROWS = "slice long, key long, value long"
 
 
-def _pack(values: np.ndarray) -> tuple[int, str, bytes]:
-    """Whole numbers as offsets from their least, in as few bytes each as the largest needs."""
-    least = int(values.min(initial=np.iinfo(np.int64).max)) if len(values) else 0
-    offsets = (values - least).view(np.uint64)
-    kind = np.min_scalar_type(int(offsets.max(initial=0)))
-    return least, kind.str, offsets.astype(kind).tobytes()
-
-
-def _unpack(least: int, kind: str, packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.dtype(kind)).astype(np.int64) + least
-
-
-def store_slices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """slice, doc_ids and texts: every row once, about words.SLICE_BYTES of text a slice."""
+def store_slices(docs: DataFrame, doc_id: str, text: str, slice_bytes: int) -> DataFrame:
+    """slice, doc_ids and texts: every row once, about slice_bytes of text a slice."""
     spark = docs.sparkSession
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(W.slices(batches)):
+        for number, batch in enumerate(W.slices(batches, size=slice_bytes)):
             whole = lambda column: pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), column)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([first + number]), whole(batch.column("doc_id")), whole(batch.column("text").cast(pa.string()))],
@@ -55,52 +44,58 @@ def store_slices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     return spark.table(name)
 
 
-def each_slice(batches: Iterator[pa.RecordBatch], answers: tuple[str, ...] = ()) -> Iterator[tuple]:
-    """slice, doc_ids, texts and the answers' arrays of every row."""
-    for batch in batches:
-        for i in range(batch.num_rows):
-            ids, texts = batch.column("doc_ids")[i].values, batch.column("texts")[i].values
-            found = [sorted(batch.column(a)[i].as_py() or [], key=lambda part: part["part"]) for a in answers]
-            yield (batch.column("slice")[i].as_py(), ids, texts, *(
-                np.concatenate([np.zeros(0, np.int64), *(_unpack(p["least"], p["kind"], p["packed"]) for p in parts)])
-                for parts in found))
+def key_rows(number: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+    """A slice's distinct uint64 keys with a whole number for each, as ROWS."""
+    return pa.table([np.full(len(keys), number, np.int64), keys.view(np.int64), values.astype(np.int64)], names=["slice", "key", "value"])
+
+
+def each_slice(slices: DataFrame, work: Callable[[int, pa.Array, pa.Array], pa.Table], schema: str) -> DataFrame:
+    """The rows that work makes of each slice's number, doc_ids and texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield from work(batch["slice"][i].as_py(), batch["doc_ids"][i].values, batch["texts"][i].values).to_batches()
+
+    return slices.mapInArrow(run, schema)
 
 
-def ask(slices: DataFrame, name: str, request: Callable[..., tuple[np.ndarray, np.ndarray]], combine: np.ufunc,
-        answers: tuple[str, ...] = ()) -> DataFrame:
-    """Add a column with the answer to each of a slice's keys.
+def ask(rows: DataFrame, combine: Callable[[str], Column]) -> DataFrame:
+    """As ROWS: for each row whose key other slices hold too, the combined value of all slices.
 
-    request: gets doc_ids, texts and earlier answers; returns distinct uint64 keys in order and a
-    whole number for each. combine: makes one number of those that slices gave for a key, np.add or
-    np.minimum. The answers come in the keys' order. Keys are dealt out to the shuffle partitions by
-    value, so a task holds its share of all distinct keys of the slices.
+    combine: F.sum or F.min. A key that every slice holds is combined before the shuffle, and its rows are split over tasks.
     """
-    parts = int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, *given in each_slice(batches, answers):
-            keys, values = request(*given)
-            at = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
-            rows = [(part, number, keys[a:b].tobytes(), *_pack(values[a:b])) for part, (a, b) in enumerate(zip(at, at[1:])) if b > a]
-            for row in rows:
-                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], ["part", "slice", "keys", "least", "kind", "packed"])
-
-    def merge(rows: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(k.as_py(), np.uint64) for k in rows["keys"]])
-        values = [_unpack(*v) for v in zip(*(rows[c].to_pylist() for c in ("least", "kind", "packed")))]
-        ends = np.cumsum([len(v) for v in values])[:-1]
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        new = np.concatenate([[True], keys[1:] != keys[:-1]])
-        total = combine.reduceat(np.concatenate(values)[order], np.flatnonzero(new))
-        back = np.empty(len(keys), np.int64)
-        back[order] = total[np.cumsum(new) - 1]
-        packed = list(zip(*map(_pack, np.split(back, ends))))
-        return pa.table([rows["slice"], rows["part"], pa.array(packed[0], pa.int64()), pa.array(packed[1]), pa.array(packed[2], pa.binary())],
-                        names=["slice", "part", "least", "kind", "packed"])
-
-    told = (slices.mapInArrow(send, f"part long, slice long, keys binary, {_PACKED}")
-            .groupBy("part").applyInArrow(merge, f"slice long, part long, {_PACKED}")
-            .groupBy("slice").agg(F.collect_list(F.struct("part", "least", "kind", "packed")).alias(name)))
-    return slices.join(told, "slice", "left")
+    whole = (rows.groupBy("key").agg(combine("value").alias("whole"), F.count("*").alias("slices"))
+             .where("slices > 1").select("key", "whole"))
+    return rows.select("slice", "key").join(whole.hint("merge"), "key").select("slice", "key", F.col("whole").alias("value"))
+
+
+class Answers:
+    """What a slice was told: keys in order, with their values."""
+
+    def __init__(self, told: pa.Table):
+        keys = told["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], told["value"].to_numpy()[order]
+
+    def of(self, keys: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The values of the keys; own: the slice's values, which hold for keys without an answer."""
+        told, place = self.has(keys), np.searchsorted(self.keys, keys)
+        out = own.copy()
+        out[told] = self.values[place[told]]
+        return out
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        """Whether other slices hold each key too."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys
+
+
+def with_answers(slices: DataFrame, told: DataFrame, work: Callable[[int, pa.Array, pa.Array, Answers], pa.Table], schema: str) -> DataFrame:
+    """Like each_slice, with what each slice was told."""
+
+    def run(own: pa.Table, answers: pa.Table) -> pa.Table:
+        return work(own["slice"][0].as_py(), own["doc_ids"][0].values, own["texts"][0].values, Answers(answers))
+
+    return slices.groupBy("slice").cogroup(told.groupBy("slice")).applyInArrow(run, schema)

@@ -122,11 +122,11 @@ def split(texts: pa.Array, kind: np.ndarray) -> Words:
     return Words(data, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, bounds))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about SLICE_BYTES of text each, so that memory stays bounded."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about size bytes of text each, so that memory stays bounded."""
     for batch in batches:
         sizes = pa.compute.binary_length(batch.column(text).cast(pa.large_string())).fill_null(0)
-        group = np.cumsum(sizes.to_numpy(zero_copy_only=False)) // SLICE_BYTES
+        group = np.cumsum(sizes.to_numpy(zero_copy_only=False)) // size
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             if end > start:

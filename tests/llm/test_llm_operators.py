@@ -157,12 +157,13 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert got == {i: 50 for i in range(50, 91)} | {i: 100 for i in [*range(100, 150), 200]}
 
 
-def test_substring_removal(docs, texts, none):
+@pytest.mark.parametrize("slice_bytes", [W.SLICE_BYTES, 300])
+def test_substring_removal(docs, texts, none, slice_bytes):
     words = {i: SPACED.findall(t or "") for i, t in texts.items()}
     first = {}
     for i in sorted(words, reverse=True):
         first.update({tuple(words[i][k:k + 13]): i for k in range(len(words[i]) - 12)})
-    got = by_id(substring_dedup.remove_repeated(docs), "n_words", "n_removed", "kept")
+    got = by_id(substring_dedup.remove_repeated(docs, slice_bytes=slice_bytes), "n_words", "n_removed", "kept")
     for i, own in words.items():
         gone = {k + j for k in range(len(own) - 12) if first[tuple(own[k:k + 13])] < i for j in range(13)}
         assert got[i] == (len(own), len(gone), " ".join(w for k, w in enumerate(own) if k not in gone))
@@ -214,7 +215,7 @@ def test_digest_index_opened_anew_with_other_partitions(spark, scratch):
     assert reopened.read().count() == 100
 
 
-@pytest.mark.parametrize("order,given", [(3, {}), (2, {"order": 2})])
+@pytest.mark.parametrize("order,given", [(3, {}), (3, {"slice_bytes": 300}), (4, {"order": 4, "slice_bytes": 300}), (1, {"order": 1})])
 def test_lm_scores(docs, texts, none, order, given):
     words = {i: ALPHANUMERIC.findall(lower(t)) for i, t in texts.items()}
     grams = {i: Counter(tuple(w[k:k + n]) for n in range(1, order + 1) for k in range(len(w) - n + 1)) for i, w in words.items()}
