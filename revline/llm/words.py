@@ -105,13 +105,17 @@ def windows(hashes: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
-def split(texts: pa.Array, kind: np.ndarray) -> Words:
-    """Words of every text; a null text has none. kind: a table that tells word bytes."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, and each text's bounds in them; a null text is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(data or b"", dtype=np.uint8)[bounds[0]:bounds[-1]]
-    bounds = bounds - bounds[0]
+    return np.frombuffer(data or b"", dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
+def split(texts: pa.Array, kind: np.ndarray) -> Words:
+    """Words of every text; a null text has none. kind: a table that tells word bytes."""
+    data, bounds = text_bytes(texts)
     inside = kind[data]
     begins, closes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]

@@ -250,6 +250,35 @@ def test_language_id_on_held_out_texts(spark, none):
     assert by_id(language_id.identify_languages(odd, None), "lang_pred", "score")[4] == ("und", 0.0)
 
 
+def test_language_network_reads_stretches_as_running_text():
+    """Wherever a long text is cut, its positions count once, and a short text is read exactly as a whole."""
+    model = language_id.LanguageModel(language_id.ByteNetwork(["aa", "bb"]))
+    texts = pa.array([None, "", "é" * 3000, "x" + "жш " * 2000, "a b", "版" * 10])
+    data, bounds = W.text_bytes(texts)
+    sums = model._text_sums(data, bounds).sum(axis=1)
+    assert sums == pytest.approx([0, 0, 6000, 8001, 2, 30], rel=1e-4)
+    alone = [model._text_sums(*W.text_bytes(texts[i:i + 1]))[0] for i in range(len(texts))]
+    assert np.allclose(alone, model._text_sums(data, bounds), rtol=1e-3)
+
+
+def test_language_gradients_match_differences():
+    draw = np.random.default_rng(1)
+    steps, live = draw.integers(97, 103, (6, 3)).astype(np.uint8), np.arange(6)[:, None] < [6, 4, 2]
+    one = language_id.Direction(draw.standard_normal((256, 12)) * 0.5, draw.standard_normal((4, 12)) * 0.5)
+    slopes = draw.standard_normal((6, 3, 4)) * live[:, :, None]
+    kept = []
+    one.forward(steps, live, kept)
+    for parameter, gradient in zip((one.inputs, one.hidden), one.backward(steps, kept, slopes.astype(np.float32))):
+        for place in [(0, 1), (2, 6), (3, 11)]:
+            place = (place[0] + (97 if parameter is one.inputs else 0), place[1])
+            loss = []
+            for change in (0.01, -0.02):
+                parameter[place] += change
+                loss.append((one.forward(steps, live) * slopes).sum())
+            parameter[place] += 0.01
+            assert gradient[place] == pytest.approx((loss[0] - loss[1]) / 0.02, abs=0.02)
+
+
 def test_recurring_lines_go_but_for_one_document(spark):
     rows = [(i, f"{prose(i, 8)}\nPage {i} of the daily report\nok\n", i) for i in range(8)] + [(20, None, 0), (21, "", 0), (None, "\n", 0)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, place int")
