@@ -1,7 +1,7 @@
 """Questions that slices of a corpus ask about the whole corpus.
 
 Documents are stored once in slices of bounded size. A slice gives one row for each of its distinct
-keys, such as word windows. The rows are grouped by key over all slices and joined back, and the
+keys, such as word windows. Each row is joined with the total of its key over all slices, and the
 answers meet the slices that asked. Only keys that stand in several slices have an answer; a slice
 knows all about the others itself. Texts aren't shuffled, as the stored slices are bucketed by their number.
 """
@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revline.llm import words as W
@@ -61,13 +61,14 @@ def each_slice(slices: DataFrame, work: Callable[[int, pa.Array, pa.Array], pa.T
 
 
 def ask(rows: DataFrame, combine: Callable[[str], Column]) -> DataFrame:
-    """As ROWS: for each row whose key other slices hold too, the combined value of all slices.
+    """As ROWS: for each row, the combined value of all slices that hold its key, where it differs from the row's own.
 
-    combine: F.sum or F.min. A key that every slice holds is combined before the shuffle, and its rows are split over tasks.
+    combine: F.sum of positive values, so that a key has answers if other slices hold it too, or F.min, so that only slices
+    with a larger value have one. A window joins each row with its key's total in one shuffle. A key that every slice holds
+    has a row for each of them, which Spark reads in turn and spills if need be.
     """
-    whole = (rows.groupBy("key").agg(combine("value").alias("whole"), F.count("*").alias("slices"))
-             .where("slices > 1").select("key", "whole"))
-    return rows.select("slice", "key").join(whole.hint("merge"), "key").select("slice", "key", F.col("whole").alias("value"))
+    whole = combine("value").over(Window.partitionBy("key"))
+    return rows.withColumn("whole", whole).where("whole <> value").select("slice", "key", F.col("whole").alias("value"))
 
 
 class Answers:
@@ -86,7 +87,7 @@ class Answers:
         return out
 
     def has(self, keys: np.ndarray) -> np.ndarray:
-        """Whether other slices hold each key too."""
+        """Whether each key has an answer."""
         if not len(self.keys):
             return np.zeros(len(keys), bool)
         return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] == keys

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from revline.llm import words as W
 from revline.llm.slices import ROWS, Answers, ask, each_slice, key_rows, store_slices, with_answers
-from revline.settings import materialize
 
 SCHEMA = "doc_id long, n_words long, n_removed long, kept string"
 _NO_ID = np.iinfo(np.int64).max
@@ -104,6 +103,5 @@ def remove_repeated(docs: DataFrame, length: int = 13, digest: bool = False,
                         names=["doc_id", "n_words", "n_removed", "kept"])
 
     shared = ask(each_slice(slices, halves, ROWS), F.sum)
-    # read twice, to find each window's smallest doc_id and to tell the slices
-    asked = materialize(with_answers(slices, shared, extended, ROWS))
-    return with_answers(slices, ask(asked, F.min), cut, SCHEMA)
+    earlier = ask(with_answers(slices, shared, extended, ROWS), F.min)
+    return with_answers(slices, earlier, cut, SCHEMA)
