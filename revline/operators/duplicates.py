@@ -28,15 +28,15 @@ def smallest_connected(pairs: DataFrame) -> DataFrame:
     """For every node of the pairs (a, b): the smallest node that can be reached. Returns node, smallest.
 
     Each turn a node takes over the smallest label of its neighbours, and then that label's own label, so long chains
-    shrink quickly.
+    shrink quickly. Joins are merged, as ids take far less room in files than in memory and so look small enough to broadcast.
     """
     edges = materialize(pairs.select("a", "b").union(pairs.select("b", "a")).where("a <> b").distinct())
     labels = materialize(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("smallest")))
     while True:
-        near = edges.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("smallest").alias("near"))
-        moved = labels.join(near, F.col("node") == F.col("a")).select("node", "smallest", F.least("smallest", "near").alias("to"))
+        near = edges.join(labels.hint("merge"), F.col("b") == F.col("node")).groupBy("a").agg(F.min("smallest").alias("near"))
+        moved = labels.join(near.hint("merge"), F.col("node") == F.col("a")).select("node", "smallest", F.least("smallest", "near").alias("to"))
         jump = labels.select(F.col("node").alias("to"), F.col("smallest").alias("further"))
-        moved = materialize(moved.join(jump, "to", "left").select("node", "smallest", F.coalesce(F.least("to", "further"), "to").alias("to")))
+        moved = materialize(moved.join(jump.hint("merge"), "to", "left").select("node", "smallest", F.coalesce(F.least("to", "further"), "to").alias("to")))
         labels = moved.select("node", F.col("to").alias("smallest"))
         if moved.where("smallest <> to").isEmpty():
             return labels
@@ -54,7 +54,8 @@ def _pairs(entries: DataFrame) -> DataFrame:
                        for key in (size(name), *[revenue(name, step + near) for near in (-1, 0, 1)])])
     side = lambda keys, entry: entries.select(F.col("entry").alias(entry), whole.alias(f"{entry}_values"), F.explode(F.array_distinct(keys)).alias("key")).where(
         "key.value is not null")
-    found = side(given, "x").join(side(sought, "y"), "key").where("x <> y")
+    # an entry has many keys, so the sides are far larger than the stored entries that Spark judges them by
+    found = side(given, "x").join(side(sought, "y").hint("merge"), "key").where("x <> y")
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "x_values", "y_values").dropDuplicates(["a", "b"])
 
 
@@ -121,7 +122,7 @@ def duplicate_accounts(accounts: DataFrame, record_id: str = "record_id", min_ch
         taken = [p for p, chance in zip(patterns, chances(patterns, _by_chance(entries))) if chance >= min_chance]
         fits = reduce(lambda a, b: a | b, [reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lit(p[c])) for c in COMPARED]) for p in taken], F.lit(False))
         companies = smallest_connected(pairs.where(fits))
-    grouped = entries.join(companies, F.col("entry") == F.col("node"), "left").select(
+    grouped = entries.join(companies.hint("merge"), F.col("entry") == F.col("node"), "left").select(
         *[F.col(c).alias(f"_{c}") for c in COMPARED], F.coalesce("smallest", "entry").alias("company_id"))
     alike = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in COMPARED])
-    return rows.join(grouped, alike, "left").select("record_id", F.coalesce("company_id", "record_id").alias("company_id"))
+    return rows.join(grouped.hint("merge"), alike, "left").select("record_id", F.coalesce("company_id", "record_id").alias("company_id"))

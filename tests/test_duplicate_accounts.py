@@ -2,7 +2,9 @@
 
 import random
 
+from revline.operators import duplicates
 from revline.operators.duplicates import duplicate_accounts, smallest_connected
+from revline.settings import materialize
 
 SCHEMA = "record_id long, name string, industry string, employee_count long, arr long, region string, owner_id long"
 
@@ -50,3 +52,16 @@ def test_smallest_connected(spark):
     chain = [(i, i + 1) for i in range(10, 40)] + [(99, 50), (50, 98), (7, 7)]
     found = dict(map(tuple, smallest_connected(spark.createDataFrame(chain, "a long, b long")).collect()))
     assert found == {i: 10 for i in range(10, 41)} | {99: 50, 50: 50, 98: 50}
+
+
+def test_no_join_that_grows_with_the_entries_is_broadcast(spark, monkeypatch):
+    plans = []
+
+    def stored(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(duplicates, "materialize", stored)
+    found = duplicate_accounts(spark.createDataFrame([(i, *r) for i, r in enumerate(_entries(2)[0])], SCHEMA))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in p for p in plans) >= 3 and not any("Broadcast" in p for p in plans)
