@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 from revline.operators.staging import stg_call_trackers, stg_calls, stg_product_events
 from revline.plans.refresh import read_table, replace_table
 from revline.settings import DEFAULT_AS_OF
-from revline.sources import RAW_SCHEMAS
-from revline.streaming.usage_stream import as_of_root, latest_rows, write_epochs
-
-
-def table_stream(spark: SparkSession, landing_dir: str, name: str, files_per_trigger: int = 1000) -> DataFrame:
-    """The files of one export in a landing folder, ``<name>*.parquet``, as an unbounded stream in file order."""
-    return (spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", True).parquet(f"{landing_dir}/{name}*.parquet"))
+from revline.streaming.usage_stream import as_of_root, latest_rows, table_stream, write_epochs
 
 
 def _run(changes: DataFrame, root: str) -> DataFrame:

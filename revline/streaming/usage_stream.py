@@ -37,13 +37,10 @@ ROLLUP_COLUMNS = ("account_id", "usage_month", "active_users", "total_events", "
                   *[name for name, _ in FEATURE_COUNTS], "create_actions", "view_actions")
 
 
-def event_stream(spark: SparkSession, landing_dir: str, pattern: str = "product_events*.parquet",
-                 files_per_trigger: int = 1000) -> DataFrame:
-    """Product event files of a landing folder as an unbounded stream, in file order."""
-    return (spark.readStream.schema(RAW_SCHEMAS["product_events"])
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(landing_dir))
+def table_stream(spark: SparkSession, landing_dir: str, name: str, files_per_trigger: int = 1000) -> DataFrame:
+    """One export in a landing folder as an unbounded stream in file order: files, or folders of files, ``<name>*.parquet``."""
+    return (spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+            .option("recursiveFileLookup", True).parquet(f"{landing_dir}/{name}*.parquet"))
 
 
 def usage_counts(events: DataFrame) -> DataFrame:
@@ -89,7 +86,7 @@ def start_usage_rollup(spark: SparkSession, landing_dir: str, root: str, as_of:
                        available_now: bool = False, files_per_trigger: int = 1000):
     """Start both streaming queries; returns them (callers await or stop them)."""
     root = as_of_root(root, as_of)
-    events = stg_product_events(event_stream(spark, landing_dir, files_per_trigger=files_per_trigger), as_of)
+    events = stg_product_events(table_stream(spark, landing_dir, "product_events", files_per_trigger), as_of)
     events = events.withColumn("usage_month", month_start("event_timestamp"))
     started = []
     for name, frame in (("counts", usage_counts(events)), ("distinct", usage_distincts(events))):
@@ -109,7 +106,7 @@ def read_usage_rollup(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
     distinct = latest_rows(spark.read.parquet(f"{root}/tables/distinct"), keys)
     keys = [counts["account_id"].eqNullSafe(distinct["account_id"]),
             counts["usage_month"] == distinct["usage_month"]]
-    joined = counts.join(distinct, keys, "inner").select(
+    joined = counts.join(distinct.hint("merge"), keys, "inner").select(
         counts["account_id"], counts["usage_month"], "active_users", "total_events",
         "unique_features_used", *[n for n, _ in FEATURE_COUNTS], "create_actions", "view_actions")
     return joined.select(*ROLLUP_COLUMNS)

@@ -7,7 +7,7 @@ from itertools import combinations
 
 from revline.plans.summaries import duration_percentiles, feature_overlap
 from revline.sources import RAW_SCHEMAS
-from revline.streaming import event_tables
+from revline.streaming import event_tables, run_usage_rollup
 
 START = dt.datetime(2024, 1, 1)
 
@@ -85,3 +85,11 @@ def test_feature_users_from_monthly_summaries(spark, scratch):
         either = len(users[a] | users[b])
         assert abs(got.approx_users_either - either) <= 0.05 * either
         assert abs(got.approx_users_both - len(users[a] & users[b])) <= 0.05 * either and 0 <= got.approx_users_both <= got.approx_users_either
+
+
+def test_usage_rollup_reads_exports_that_are_folders_of_files(spark, scratch):
+    events = [{"event_id": i, "product_user_id": i % 3, "account_id": 7, "feature": "API", "event_timestamp": START + dt.timedelta(days=20 * (i % 2))} for i in range(10)]
+    for number in range(2):
+        _land(spark, f"{scratch}/in", "product_events", number, events[number::2])
+        found = run_usage_rollup(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert [(r.account_id, r.usage_month, r.active_users, r.total_events) for r in found] == [(7, dt.date(2024, 1, 1), 3, 10)]
