@@ -50,3 +50,17 @@ def test_any_past_delivery_can_be_read_back(spark, scratch, monkeypatch):
         assert Counter(map(tuple, history.table("deals", number).collect())) == Counter(rows)
     assert sorted(map(tuple, history.intervals().collect()), key=str) == [
         ("deals", 1, 1, 2), ("deals", 1, 2, 1), ("deals", 1, None, 1), ("deals", 2, 2, 1), ("deals", 3, 3, 4), ("deals", 4, None, 1)]
+
+
+def test_a_delivery_is_compared_in_one_shuffle(spark, scratch, monkeypatch):
+    shuffles, write = [], raw_history.write_version
+
+    def written(df, path):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        return write(df, path)
+
+    monkeypatch.setattr(raw_history, "write_version", written)
+    history = RawHistory(spark, scratch)
+    for number, kept in enumerate((5, 3, 4), 1):
+        history.load({"deals": spark.range(10).selectExpr("id as deal_id", "cast(id as string) as name").where(f"deal_id % {kept} > 0")}, number)
+    assert shuffles == [0, 1, 1] and history.table("deals", 2).count() == 6
