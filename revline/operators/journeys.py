@@ -23,19 +23,18 @@ def journey_steps(opps: DataFrame, history: DataFrame, calls: DataFrame) -> Data
     return positions_within(rows, "opp_id", [SortKey("at"), SortKey("kind"), SortKey("id")]).select("opp_id", "position", "step")
 
 
-def _next_steps(steps: DataFrame, kinds: list[str]) -> DataFrame:
-    """For each place in a journey, 0 for its start, where each kind of step comes next."""
-    later = Window.partitionBy("opp_id").orderBy(F.desc("position")).rowsBetween(Window.unboundedPreceding, -1)
-    places = steps.unionByName(steps.select("opp_id").distinct().select("opp_id", F.lit(0).cast("long").alias("position")), allowMissingColumns=True)
-    following = [F.struct(F.lit(k).alias("step"), F.min(F.when(F.col("step") == k, F.col("position"))).over(later).alias("position")) for k in kinds]
-    return places.select("opp_id", F.col("position").alias("ended"), F.array(*following).alias("next"))
+def _in_order(steps: DataFrame, kinds: list[str]) -> DataFrame:
+    """Each deal's steps of the given kinds in one row: won, rest (their numbers in kinds, from 1)."""
+    number = F.array_position(F.array(*map(F.lit, kinds)), F.col("step")).cast("int")
+    numbered = steps.select("opp_id", "won", "position", number.alias("number")).where("number > 0")
+    return numbered.groupBy("opp_id", "won").agg(F.sort_array(F.collect_list(F.struct("position", "number")))["number"].alias("rest")).drop("opp_id")
 
 
 def deal_journeys(opps: DataFrame, history: DataFrame, calls: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Every path that at least min_share of all won or of all lost deals take, with how many do.
 
     A deal takes a path if its steps occur in this order, with or without others between. Paths are grown step by step:
-    each deal keeps where it first completes a path, and only paths that are common enough are grown further.
+    each deal keeps the steps that follow where it first completes a path, and only paths that are common enough are grown further.
     """
     closed = materialize(opps.where(flag(F.col("is_closed"))).select("opp_id", flag(F.col("is_won")).alias("won")))
     won, lost = closed.agg(F.count_if("won"), F.count_if(~F.col("won"))).first()
@@ -48,18 +47,19 @@ def deal_journeys(opps: DataFrame, history: DataFrame, calls: DataFrame, min_sha
     steps = materialize(journey_steps(opps, history, calls).join(closed, "opp_id"))
     kinds = common(steps.select("opp_id", "won", "step").distinct(), "step").select("step")
     known = sorted(r.step for r in kinds.collect())  # at most the mean number of kinds in a journey, over min_share
-    following = materialize(_next_steps(steps.join(F.broadcast(kinds), "step", "left_semi").select("opp_id", "position", "step"), known))
-    taken = closed.select("opp_id", "won", F.lit(0).cast("long").alias("ended"), F.lit("").alias("path"))
+    taken = materialize(_in_order(steps, known).withColumn("path", F.lit(""))) if known else None
     found, length = [], 0
     while known:
         length += 1
-        grown = taken.join(following, ["opp_id", "ended"]).select("opp_id", "won", "path", F.inline("next")).where("position is not null")
-        grown = materialize(grown.select("opp_id", "won", F.col("position").alias("ended"), F.concat_ws(" > ", F.nullif("path", F.lit("")), "step").alias("path")))
+        step = F.element_at(F.array(*map(F.lit, known)), F.col("number"))
+        after = F.slice("rest", F.array_position("rest", F.col("number")).cast("int") + 1, F.size("rest"))
+        grown = taken.select("won", "path", "rest", F.explode(F.array_distinct("rest")).alias("number")).select(
+            "won", F.concat_ws(" > ", F.nullif("path", F.lit("")), step).alias("path"), after.alias("rest"))
         paths = common(grown, "path")
         if paths.isEmpty():
             break
         found.append(paths.withColumn("steps", F.lit(length).cast("long")))
-        taken = grown.join(paths.select("path"), "path", "left_semi")
+        taken = materialize(grown.join(paths.select("path"), "path", "left_semi"))
     columns = ["path", "steps", "won_deals", "lost_deals", "won_share", "lost_share"]
     if not found:
         return opps.sparkSession.createDataFrame([], "path string, steps long, won_deals long, lost_deals long, won_share double, lost_share double")

@@ -5,8 +5,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from revline.operators import journeys
 from revline.operators.journeys import deal_journeys
 from revline.operators.spelling import plain_names, similar_names
+from revline.settings import materialize
 
 
 def test_paths_of_won_and_lost_deals(spark):
@@ -35,6 +37,19 @@ def test_paths_of_won_and_lost_deals(spark):
     assert sorted(map(tuple, found)) == sorted(expected) and max(r.steps for r in found) > 2
 
 
+def test_longer_paths_need_no_further_joins_of_deals(spark, monkeypatch):
+    def joins(length):
+        plans = []
+        monkeypatch.setattr(journeys, "materialize", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or materialize(df))
+        history = spark.range(length).selectExpr("id as stage_history_id", "1L as opp_id", "concat('S', id) as stage", "timestamp_ntz'2024-01-01' as entered_at")
+        found = deal_journeys(spark.createDataFrame([(1, True, True)], "opp_id long, is_closed boolean, is_won boolean"), history,
+                              spark.createDataFrame([], "call_id long, opp_id long, call_type string, disposition string, call_date timestamp_ntz"))
+        assert found.count() == 2 ** length - 1
+        return sum("Join" in line and "opp_id" in line for plan in plans for line in plan.splitlines())
+
+    assert joins(2) == joins(4) > 0
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
