@@ -37,3 +37,15 @@ def test_large_group_stays_within_five_percent(spark):
     assert abs(got[1].approx_active_users - 60_000) <= 0.05 * 60_000
     assert got[1].total_events == 240_000
     assert (got[2].approx_active_users, got[2].total_events) == (2, 3)
+
+
+def test_exact_counts_copy_no_events(spark):
+    at = dt.datetime(2024, 5, 3)
+    events = spark.createDataFrame(
+        [(1, 7, "API", "create", at), (1, 7, "Reports", "view", at), (1, 8, "API", None, at), (1, None, None, "view", at), (None, 7, "API", "view", at)],
+        "account_id long, product_user_id long, feature string, action string, event_timestamp timestamp_ntz")
+    monthly = account_month_usage(events)
+    assert "Expand" not in monthly._jdf.queryExecution().optimizedPlan().toString()
+    got = {r.account_id: (r.active_users, r.total_events, r.unique_features_used, r.api_events, r.report_events, r.create_actions, r.view_actions)
+           for r in monthly.collect()}
+    assert got == {1: (2, 4, 2, 2, 1, 1, 2), None: (1, 1, 1, 1, 0, 0, 1)}
