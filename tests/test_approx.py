@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from revline import jobs
 from revline.operators import usage_reports as UR
 from revline.operators.rollups import account_month_usage
 from revline.plans.warehouse import Warehouse
@@ -49,3 +50,8 @@ def test_exact_counts_copy_no_events(spark):
     got = {r.account_id: (r.active_users, r.total_events, r.unique_features_used, r.api_events, r.report_events, r.create_actions, r.view_actions)
            for r in monthly.collect()}
     assert got == {1: (2, 4, 2, 2, 1, 1, 2), None: (1, 1, 1, 1, 0, 0, 1)}
+
+
+def test_trend_copies_no_events(spark, data_root):
+    trend = jobs.usage_trend(spark, os.path.join(data_root, "sf0.001"))
+    assert "Expand" not in trend._jdf.queryExecution().optimizedPlan().toString()
