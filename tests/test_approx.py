@@ -55,3 +55,8 @@ def test_exact_counts_copy_no_events(spark):
 def test_trend_copies_no_events(spark, data_root):
     trend = jobs.usage_trend(spark, os.path.join(data_root, "sf0.001"))
     assert "Expand" not in trend._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_usage_mart_copies_no_events(spark, data_root):
+    mart = jobs.fct_product_usage(spark, os.path.join(data_root, "sf0.001"))
+    assert "Expand" not in mart._jdf.queryExecution().optimizedPlan().toString()
