@@ -52,3 +52,19 @@ def test_a_stopped_update_leaves_the_former_index(spark, scratch, monkeypatch):
     assert index.holds("1") and [r.account_name for r in index.resolve(one).collect()] == ["Acme Robotics"]
     index.update(*_layers(spark, ["Globex"]), "2")
     assert index.resolve(one).count() == 0
+
+
+def test_long_names_are_searched_once_for_both_layers_without_shuffling_the_parts(spark, scratch, monkeypatch):
+    index = NameIndex(spark, f"{scratch}/names")
+    index.update(*_layers(spark, ["Acme Robotics", "Globex"]), "1")
+    searched, found = [], RS.values_holding
+
+    def holding(*args):
+        searched.append(found(*args))
+        return searched[-1]
+    monkeypatch.setattr(RS, "values_holding", holding)
+    inputs = spark.createDataFrame([(1, "robotics"), (2, "dee_glob%"), (3, "globex.example")], "input_id long, query string")
+    assert {(r.input_id, r.account_id) for r in index.resolve(inputs).collect()} == {(1, 1), (2, 2), (3, 2)}
+    assert len(searched) == 1
+    plan = searched[0]._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
