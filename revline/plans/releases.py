@@ -43,10 +43,24 @@ def _together(write: Callable, names: Iterable[str]) -> dict:
         return dict(zip(names, pool.map(write, names)))
 
 
-def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every distinct row that one of two tables holds more often than the other."""
-    both = before.withColumn("copies", F.lit(-1)).unionByName(after.withColumn("copies", F.lit(1)))
-    return both.groupBy(*before.columns).agg(F.sum("copies").alias("copies")).where("copies <> 0").drop("copies")
+def _digest(columns: Sequence[str]) -> Column:
+    """A 64-bit digest of a row's values; the null flags tell apart rows whose values stand in other columns."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
+def changed_rows(before: DataFrame, after: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The id (first column) and the given columns of every distinct row that one of two tables holds more often than the other.
+
+    Rows are compared by these columns and a digest of all, so that whole rows needn't be shuffled.
+    """
+    named = list(dict.fromkeys([before.columns[0], *columns]))
+    sides = [df.select(*named, _digest(before.columns).alias("digest"), F.lit(copies).alias("copies")) for df, copies in ((before, -1), (after, 1))]
+    return sides[0].unionByName(sides[1]).groupBy(*named, "digest").agg(F.sum("copies").alias("copies")).where("copies <> 0").select(named)
+
+
+#: By raw table, the columns beside the id that name the mart rows which a changed row affects.
+_NAMING = {"contacts": ("account_id",), "contact_roles": ("opp_id",), "leads": ("converted_opp_id",), "calls": ("opp_id", "owner_id"),
+           "call_trackers": ("call_id",), "lead_activities": ("lead_id",), "product_events": ("account_id",)}
 
 
 def _keys(*found: DataFrame) -> DataFrame:
@@ -118,6 +132,12 @@ class MartReleases:
     def mart(self, name: str, release: int | None = None) -> DataFrame:
         return self.spark.read.parquet(self._tables("marts", release or self.latest())[name])
 
+    def _staged(self, raw: Mapping[str, DataFrame]) -> Warehouse:
+        """The warehouse of a delivery. Its deals are staged once, as most marts read them and finding the current row of each shuffles them all."""
+        given = Warehouse(self.spark, raw, self.as_of, self.roster)
+        staged = {name: given.stg(name) for name in RAW_TABLES}
+        return StagedWarehouse(self.spark, staged | {"opportunities": materialize(staged["opportunities"])}, self.as_of, self.roster)
+
     def _rebuilt(self, name: str, keys: DataFrame, after: Warehouse) -> DataFrame:
         """The rows of a mart that belong to the keys, from the staged rows that they need."""
         nulls = name == "fct_product_usage"
@@ -132,8 +152,8 @@ class MartReleases:
     def _updated(self, last: int, stored: Mapping[str, DataFrame], after: Warehouse) -> dict[str, str]:
         """The folder of each mart: a new one if changed raw rows affect it, else that of the last release."""
         earlier = {name: self.spark.read.parquet(path) for name, path in self._tables("raw", last).items()}
-        changed = _together(lambda name: materialize(changed_rows(earlier[name], stored[name])), RAW_TABLES)
-        found = affected_keys(changed, Warehouse(self.spark, earlier, self.as_of, self.roster), after)
+        changed = _together(lambda name: materialize(changed_rows(earlier[name], stored[name], _NAMING.get(name, ()))), RAW_TABLES)
+        found = affected_keys(changed, self._staged(earlier), after)
         marts = self._tables("marts", last)
 
         def update(name: str) -> str:
@@ -152,7 +172,7 @@ class MartReleases:
             return
         raws = _together(lambda name: self._write(raw[name], "raw", name), RAW_TABLES)
         stored = {name: self.spark.read.parquet(path) for name, path in raws.items()}
-        after = Warehouse(self.spark, stored, self.as_of, self.roster)
+        after = self._staged(stored)
         marts = self._updated(last, stored, after) if last else _together(lambda name: self._write(after.mart(name), "marts", name), MART_NAMES)
         now = [(release, layer, name, path) for layer, paths in (("raw", raws), ("marts", marts)) for name, path in paths.items()]
         needed = sorted({r.release for r in listed} | {release})[-self.keep:]
@@ -179,20 +199,33 @@ def _same(name: str, kind: str) -> Column:
     return old.eqNullSafe(new) | F.coalesce(near, F.lit(False))
 
 
+def _rows_apart(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Of both tables, the rows of all keys whose rows are not the same in both."""
+    sides = [df.select(*keys, _digest(before.columns).alias("digest"), F.lit(copies).alias("copies")) for df, copies in ((before, -1), (after, 1))]
+    differing = sides[0].unionByName(sides[1]).groupBy(*keys, "digest").agg(F.sum("copies").alias("copies")).where("copies <> 0")
+    apart = materialize(differing.select(*[F.col(key).alias(f"apart_{key}") for key in keys]).distinct())
+    alike = reduce(Column.__and__, [F.col(key).eqNullSafe(F.col(f"apart_{key}")) for key in keys])
+    return [df.join(apart, alike, "left_semi") for df in (before, after)]
+
+
 def compare_tables(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: row_count of after, added_rows, removed_rows, changed_rows and unchanged_rows.
 
     Null keys are alike. Rows that repeat a key are paired in the order of their values. Doubles may differ by a billionth.
+    Digests show first which keys have other rows than before; only the rows of these are compared whole.
     """
     values = [c for c in before.columns if c not in keys]
+    total = after.count()
+    before, after = _rows_apart(before, after, keys)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*values))
     sides = [df.select(*keys, place.alias("place"), *[F.struct(*values).alias(c) if c == side else F.lit(None).alias(c) for c in ("old", "new")])
              for side, df in (("old", before), ("new", after))]
     paired = sides[0].unionByName(sides[1]).groupBy(*keys, "place").agg(F.max("old").alias("old"), F.max("new").alias("new"))
     same = reduce(Column.__and__, [_same(name, kind) for name, kind in before.dtypes if name in values], F.lit(True))
     old, new = F.col("old").isNotNull(), F.col("new").isNotNull()
-    return paired.agg(F.count_if(new).alias("row_count"), F.count_if(new & ~old).alias("added_rows"), F.count_if(old & ~new).alias("removed_rows"),
-                      F.count_if(old & new & ~same).alias("changed_rows"), F.count_if(old & new & same).alias("unchanged_rows"))
+    counts = paired.agg(F.count_if(new & ~old).alias("added_rows"), F.count_if(old & ~new).alias("removed_rows"),
+                        F.count_if(old & new & ~same).alias("changed_rows"))
+    return counts.select(F.lit(total).cast("long").alias("row_count"), "*", (F.lit(total) - F.col("added_rows") - F.col("changed_rows")).alias("unchanged_rows"))
 
 
 def incremental_refresh(releases: MartReleases, deliveries: Sequence[Mapping[str, DataFrame]]) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from revline.plans.releases import MART_KEYS, MartReleases, compare_tables
+from revline.plans.releases import MART_KEYS, MartReleases, changed_rows, compare_tables
 from revline.plans.warehouse import Warehouse
 from revline.sources import RAW_TABLES, read_raw
 
@@ -56,3 +56,14 @@ def test_rows_are_compared_by_key(spark):
     before = spark.createDataFrame([(1, 1, 1.0, "a"), (2, 1, 2.0, None), (None, 1, 3.0, "c"), (3, 1, None, "d")], schema)
     after = spark.createDataFrame([(1, 1, 1.0 + 1e-12, "a"), (2, 1, 2.0, "b"), (None, 1, 3.0, "c"), (4, 1, None, "d")], schema)
     assert tuple(compare_tables(before, after, ["id", "month"]).first()) == (4, 1, 1, 1, 2)
+
+
+def test_changed_rows_are_found_without_shuffling_whole_rows(spark):
+    schema = "id long, deal long, note string, more string"
+    before = spark.createDataFrame([(1, 7, "a", None), (2, 7, "b", "c"), (3, 8, "d", "d"), (3, 8, "d", "d"), (None, 9, "e", "e")], schema)
+    after = spark.createDataFrame([(1, 7, None, "a"), (2, 7, "b", "c"), (3, 8, "d", "d"), (None, 9, "e", "e"), (4, 6, "f", "f")], schema)
+    changed = changed_rows(before, after, ["deal"])
+    assert sorted(set(changed.collect())) == [(1, 7), (3, 8), (4, 6)]
+    exchanges = [line for line in changed._jdf.queryExecution().executedPlan().treeString().splitlines() if "HashAggregate" in line]
+    assert exchanges and not any("note#" in line.split("functions=")[0] for line in exchanges)
+    assert tuple(compare_tables(before, after, ["id"]).first()) == (5, 1, 1, 1, 3)
