@@ -323,6 +323,12 @@ def test_a_leaf_holds_several_templates(spark):
     assert kept == [written[0], printed[0], short[0], copied[0], *other]
 
 
+def test_line_cuts_are_not_sent_whole_to_every_task(spark):
+    frame = spark.createDataFrame([(i, "Page 1 of the daily report") for i in range(6)], "doc_id long, text string")
+    plan = line_dedup.drop_recurring_lines(frame)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_mixing_reaches_the_entropy_within_the_repeat_limit(spark):
     rows = [(i, "w " * 20, "big" if i < 2000 else ("mid" if i < 2300 else None), 9) for i in range(2400)] + [(9999, None, "empty", 9)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_pass int")
