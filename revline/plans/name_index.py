@@ -42,7 +42,7 @@ class NameIndex:
         if self.holds(delivery):
             return
         now, read = self.current(), self.spark.read.parquet
-        found = RS.search_index(marts, "marts").unionByName(RS.search_index(staging, "staging"))
+        found = RS.search_index(marts, "marts", RS.TASK_ROWS).unionByName(RS.search_index(staging, "staging", RS.TASK_ROWS))
         cells = write_version(RS.limited_index(found), f"{self.root}/cells")
         accounts = write_version(marts["dim_accounts"].select("account_id", "name"), f"{self.root}/accounts")
         values = read(cells).select("value_lower").distinct()
